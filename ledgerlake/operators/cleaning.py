@@ -118,7 +118,7 @@ def drop_incomplete_rows(df: DataFrame, columns=None) -> DataFrame:
     return df.where(_all_present(columns or df.columns))
 
 
-def _typed_transactions(feed: DataFrame, on_bad_quantity: str) -> DataFrame:
+def _typed_transactions(feed: DataFrame, on_bad_quantity: str, carry=("feed_date",)) -> DataFrame:
     if on_bad_quantity not in BAD_QUANTITY_MODES:
         raise ValueError(f"on_bad_quantity must be one of {BAD_QUANTITY_MODES}")
     quantity, ok = parse_quantity("quantity")
@@ -134,18 +134,29 @@ def _typed_transactions(feed: DataFrame, on_bad_quantity: str) -> DataFrame:
     typed = present.select(
         "transaction_id", "customer_id", "product_id",
         quantity.alias("quantity"), price.alias("price"),
-        parse_timestamp("timestamp").alias("timestamp"), "feed_date")
+        parse_timestamp("timestamp").alias("timestamp"), *carry)
     return typed.where(F.col("price").isNotNull() & (F.col("price") >= 0))
 
 
-def clean_transactions(feed: DataFrame, on_bad_quantity: str = "drop", by_day: bool = False) -> DataFrame:
+def typed_transactions(feed: DataFrame, on_bad_quantity: str = "drop") -> DataFrame:
+    """Cleaning rules applied record by record (no repeat removal), ``feed_date`` kept.
+
+    This is the form a stream uses: each record is judged on its own.
+    """
+    return _typed_transactions(feed, on_bad_quantity)
+
+
+def clean_transactions(feed: DataFrame, on_bad_quantity: str = "drop", by_day: bool = False,
+                       extra_keys=None) -> DataFrame:
     """Clean transaction records with the six typed columns.
 
     With ``by_day`` the result keeps ``feed_date`` and removes repeats only
-    within one day's file.
+    within one day's file.  ``extra_keys`` are further columns carried along
+    and taking part in the repeat test (such as the upload of a record).
     """
-    typed = _typed_transactions(feed, on_bad_quantity)
-    keys = TRANSACTION_COLUMNS + (["feed_date"] if by_day else [])
+    extra = list(extra_keys or []) + (["feed_date"] if by_day and "feed_date" not in (extra_keys or []) else [])
+    typed = _typed_transactions(feed, on_bad_quantity, carry=tuple(extra) if extra else ("feed_date",))
+    keys = TRANSACTION_COLUMNS + extra
     return typed.select(*keys).dropDuplicates(keys)
 
 
