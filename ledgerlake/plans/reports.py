@@ -108,9 +108,10 @@ ORDER BY date"""
 def sql_query(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SQL, start=None, end=None) -> DataFrame:
     """Run caller SQL over the warehouse tables (registered as temporary views).
 
-    ``{date_range}`` in the text becomes ``f.timestamp BETWEEN :start_date
-    AND :end_date`` with both dates bound as parameters when both are
-    given, and ``TRUE`` otherwise.
+    ``{date_range}`` in the text becomes a ``BETWEEN`` on ``f.timestamp``
+    with the two dates bound as named parameters (``:start_date``,
+    ``:end_date``, each at midnight) when both are given, and ``TRUE``
+    otherwise.
     """
     products, customers, fact = warehouse(spark, tables_dir)
     for name, df in (("wh_products", products), ("wh_customers", customers), ("wh_fact_sales", fact),
@@ -118,7 +119,7 @@ def sql_query(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SQL, st
         df.createOrReplaceTempView(name)
     lo, hi = normalize_bound(start), normalize_bound(end)
     if lo is not None and hi is not None:
-        text = query.replace("{date_range}", "f.timestamp BETWEEN :start_date AND :end_date")
-        return spark.sql(text, args={"start_date": F.lit(lo).cast("timestamp_ntz"),
-                                     "end_date": F.lit(hi).cast("timestamp_ntz")})
+        text = query.replace("{date_range}", "f.timestamp BETWEEN CAST(:start_date AS TIMESTAMP_NTZ) "
+                                             "AND CAST(:end_date AS TIMESTAMP_NTZ)")
+        return spark.sql(text, args={"start_date": lo.isoformat(), "end_date": hi.isoformat()})
     return spark.sql(query.replace("{date_range}", "TRUE"))
