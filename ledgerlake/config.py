@@ -33,7 +33,7 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlake",
                   extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -16,15 +16,14 @@ that were never committed are ignored.
 
 Layout under the work folder ``W``::
 
-    W/runs/<run>/rows/feed_date=<D>/   staged rows of one run, with ``reason``
-                                       (null when accepted, else why set aside)
-    W/commits/<D>.json                 commit record of file D
+    W/runs/<run>/          staged rows of one run, with ``feed_date`` and
+                           ``reason`` (null when accepted, else why set aside)
+    W/commits/<D>@<run>    marker: file D is committed, its rows are in <run>
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,26 +45,28 @@ class Replay:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def committed(self) -> dict[dt.date, dict]:
+    def committed(self) -> dict[dt.date, str]:
+        """Committed file dates and the staged run holding each one's rows."""
         out = {}
         for name in fs.list_names(self.spark, f"{self.root}/commits"):
-            if name.endswith(".json"):
-                record = json.loads(fs.read_text(self.spark, f"{self.root}/commits/{name}"))
-                out[dt.date.fromisoformat(record["feed_date"])] = record
+            day, sep, run = name.partition("@")
+            if sep:
+                out[dt.date.fromisoformat(day)] = run
         return out
 
     def stage(self, rows: DataFrame) -> str:
-        """Write rows (with ``feed_date`` and ``reason``) for all pending files in one job."""
-        path = f"{self.root}/runs/{uuid.uuid4().hex}/rows"
-        rows.hint("rebalance", "feed_date").write.partitionBy("feed_date").parquet(path)
-        return path
-
-    def commit(self, day: dt.date, staged: str) -> None:
-        record = json.dumps({"feed_date": day.isoformat(), "rows": staged})
-        tmp = f"{self.root}/commits/_{day.isoformat()}.tmp"
-        fs.write_text(self.spark, tmp, record)
-        if not fs.rename(self.spark, tmp, f"{self.root}/commits/{day.isoformat()}.json"):
-            raise RuntimeError(f"could not commit {day}")
+        """Write rows (with ``feed_date`` and ``reason``) of all pending files in one job.
+
+        Rows are sorted by ``feed_date`` within each output file, so reading
+        a subset of days skips row groups by their statistics.
+        """
+        run = uuid.uuid4().hex
+        rows.sortWithinPartitions("feed_date").write.parquet(f"{self.root}/runs/{run}")
+        return run
+
+    def commit(self, day: dt.date, run: str) -> None:
+        """Commit one file: a marker named after the day and the staged run."""
+        fs.mark(self.spark, f"{self.root}/commits/{day.isoformat()}@{run}")
 
     def run(self, all_days: list[dt.date], build_rows, stop_after: dt.date | None = None) -> None:
         """Stage and commit, in ascending order, every file not yet committed."""
@@ -73,21 +74,19 @@ class Replay:
         pending = [d for d in sorted(all_days) if d not in done]
         if not pending:
             return
-        staged = self.stage(build_rows(pending))
+        run = self.stage(build_rows(pending))
         for day in pending:
             if stop_after is not None and day > stop_after:
                 return
-            self.commit(day, staged)
+            self.commit(day, run)
 
-    def rows(self, schema_hint: DataFrame | None = None) -> DataFrame | None:
+    def rows(self) -> DataFrame | None:
         """All committed rows (accepted and set aside), with ``feed_date``."""
-        by_path: dict[str, list[dt.date]] = {}
-        for day, record in self.committed().items():
-            by_path.setdefault(record["rows"], []).append(day)
-        parts = []
-        for path, days in sorted(by_path.items()):
-            if fs.exists(self.spark, path):
-                parts.append(self.spark.read.parquet(path).where(F.col("feed_date").isin(days)))
+        by_run: dict[str, list[dt.date]] = {}
+        for day, run in self.committed().items():
+            by_run.setdefault(run, []).append(day)
+        parts = [self.spark.read.parquet(f"{self.root}/runs/{run}").where(F.col("feed_date").isin(days))
+                 for run, days in sorted(by_run.items())]
         if not parts:
             return None
         out = parts[0]

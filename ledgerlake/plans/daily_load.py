@@ -59,30 +59,40 @@ class DayBatches:
     customers: DataFrame
     sales: DataFrame
     facts: DataFrame
-    _persisted: DataFrame
+    persisted: list
 
     def release(self):
-        self._persisted.unpersist()
+        for df in self.persisted:
+            df.unpersist()
 
 
 def day_batches(spark: SparkSession, tables_dir: str, run_date: dt.date,
                 on_bad_quantity: str = "drop", persist: bool = True) -> DayBatches:
-    """The run date's clean batches (products, transactions, customers, sales, facts)."""
+    """The run date's clean batches (products, transactions, customers, sales, facts).
+
+    With ``persist`` the day's clean transactions and catalogue are kept
+    (memory, spilling to disk) for the several steps that read them; lost
+    blocks are recomputed from the feeds.
+    """
     catalog, feed = feeds(spark, tables_dir)
     dates = ops.file_dates(catalog)
     in_force = ops.catalogue_file_for(catalog, run_date, dates)
     tx_day = ops.clean_transactions(ops.feed_days(feed, [run_date]), on_bad_quantity, by_day=True)
+    products_by_file = ops.clean_products(in_force, by_file=True)
+    kept = []
     if persist:
         tx_day = tx_day.persist(StorageLevel.MEMORY_AND_DISK)
+        products_by_file = products_by_file.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = [tx_day, products_by_file]
     transactions = tx_day.select(*TRANSACTION_COLUMNS)
-    sales = join_ops.enrich_sales(tx_day, ops.clean_products(in_force, by_file=True), dates)
+    sales = join_ops.enrich_sales(tx_day, products_by_file, dates)
     return DayBatches(
-        products=ops.clean_products(in_force),
+        products=products_by_file.select(*CLEAN_PRODUCTS.names),
         transactions=transactions,
         customers=ops.customer_dimension(transactions),
         sales=sales.select(*SALES_SCHEMA_COLUMNS),
         facts=sales.select(*TRANSACTION_COLUMNS).distinct(),
-        _persisted=tx_day,
+        persisted=kept,
     )
 
 

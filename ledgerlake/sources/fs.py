@@ -46,6 +46,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker entry (a folder; creating one is atomic and cheap)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.mkdirs(p):
+        raise RuntimeError(f"could not create marker {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file, replacing it."""
     fs, p = _fs_and_path(spark, path)
