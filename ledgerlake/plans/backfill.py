@@ -147,12 +147,26 @@ def feed_backfill(spark: SparkSession, tables_dir: str, work_root: str | None =
     return out.withColumn("quantity", F.col("quantity").cast("int"))
 
 
-def feed_backfill_set_aside(spark: SparkSession, work_root: str) -> DataFrame | None:
-    """Rows a feed backfill set aside, with ``feed_date`` and ``reason``."""
+def set_aside_rows(spark: SparkSession, work_root: str) -> DataFrame | None:
+    """Rows a backfill under ``work_root`` set aside, with ``feed_date`` and ``reason``."""
     rows = Replay(spark, work_root).rows()
     return rows.where(F.col("reason").isNotNull()) if rows is not None else None
 
 
+def feed_backfill_set_aside(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+    """Run (or resume) the feed backfill and list the rows it set aside, with day and reason.
+
+    Columns: the six fact columns, ``feed_date`` and ``reason`` (``key_conflict``,
+    ``null_timestamp``, ``id_over_50`` or ``quantity_out_of_int32``).
+    """
+    root = work_root or fresh_folder(spark, "feed_backfill")
+    feed_backfill(spark, tables_dir, root)
+    rows = set_aside_rows(spark, root)
+    if rows is None:
+        return spark.createDataFrame([], fact_replay_rows(spark, tables_dir, []).schema)
+    return rows.select(*TRANSACTION_COLUMNS, "feed_date", "reason")
+
+
 # --- products ------------------------------------------------------------------------------
 
 PRODUCT_VALUE_COLUMNS = PRODUCT_COLUMNS[1:]

@@ -52,7 +52,7 @@ def test_feed_backfill_resumes(spark, sf001, scratch_dir):
     assert committed and max(committed) == dt.date(2024, 5, 1)
     assert partial.count() > 0
     assert _rows(backfill.feed_backfill(spark, sf001, f"{scratch_dir}/b")) == whole
-    set_aside = backfill.feed_backfill_set_aside(spark, f"{scratch_dir}/b")
+    set_aside = backfill.set_aside_rows(spark, f"{scratch_dir}/b")
     assert set_aside.where(F.col("reason").isNull()).count() == 0
 
 
