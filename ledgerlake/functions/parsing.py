@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: Signed infinity, any case.
 INFINITY_PATTERN = r"^(?i)[+-]?(inf|infinity)$"
+#: Either of the two, with surrounding spaces allowed: one match per value.
+NUMBER_TEXT_PATTERN = r"^ *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)) *$"
 #: Date alone, or date and time with an optional 1-6 digit fraction.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
 
@@ -42,9 +44,13 @@ def _col(c) -> Column:
 
 
 def parse_number(text) -> Column:
-    """Double read from number text, or null when the text is not a number."""
-    t = F.trim(_col(text))
-    return F.when(t.rlike(NUMBER_PATTERN) | t.rlike(INFINITY_PATTERN), t.try_cast("double"))
+    """Double read from number text, or null when the text is not a number.
+
+    One pattern match guards the cast; the cast itself ignores the
+    surrounding spaces the pattern allows.
+    """
+    t = _col(text)
+    return F.when(t.rlike(NUMBER_TEXT_PATTERN), F.trim(t).try_cast("double"))
 
 
 def quantity_ok(number: Column) -> Column:

@@ -11,15 +11,22 @@ elements; cleaning, typing and deduplication stay in Spark expressions.
 
 from __future__ import annotations
 
+import sys
+
 import json
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.schemas import TRANSACTION_COLUMNS
 
+# Functions of this module run inside Python workers; ship them by value so
+# that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ELEMENT = T.StructType([T.StructField("position", T.IntegerType())]
                        + [T.StructField(c, T.StringType()) for c in TRANSACTION_COLUMNS])
 PARSED = T.StructType([

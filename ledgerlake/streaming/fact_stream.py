@@ -1,21 +1,24 @@
 """The transaction feed as a stream: latest clean version per sale, and daily units.
 
-Records are cleaned one by one as they arrive.  A stateful operator keyed
-by ``transaction_id`` (``applyInPandasWithState``, state kept in Spark's
-checkpointed state store) holds each sale's latest clean version: the one
-with the greatest ``feed_date`` (ties broken by the row's values, so the
-outcome does not depend on arrival order).  Whenever a record replaces the
-version in state, the operator emits a change row carrying the new version
-and the date and units of the version it replaced.  There is no lateness
-limit: a record arriving 60 days late is compared with the state like any
-other.
-
-Each micro-batch's change rows are written to their own folder, keyed by
-batch id, so a replayed batch after a restart overwrites its own output
-and neither loses nor repeats records.  From the change log:
-
-* the fact table is the stored facts overwritten by each key's last change;
-* daily units are the sum of +new and -replaced units per sale date.
+Records are cleaned one by one as they arrive.  Spark's own streaming
+aggregation keeps, per ``transaction_id``, the greatest version
+``max(struct(feed_day, customer_id, product_id, quantity, price, time))``
+in its checkpointed state store: the record with the latest ``feed_date``,
+ties broken by the row's values, so the outcome does not depend on arrival
+order.  In update mode each micro-batch emits only the sales whose latest
+version changed.  There is no lateness limit: a record arriving 60 days
+late is compared with the state like any other.
+
+Each micro-batch writes, under its own batch id (so a batch replayed after a
+restart overwrites its own output and nothing is lost or repeated):
+
+* the changed sales' new latest versions, from which the fact table is the
+  stored facts overwritten by each sale's last version;
+* the signed change in units per sale date: +units on the new date and
+  -units on the date of the version it replaces, looked up among the
+  versions emitted by earlier batches for just the changed keys.  Summing
+  these per date gives the daily totals, which therefore move when a
+  correction changes a sale's date or units.
 
 Records whose sale time is null after cleaning are set aside, with a
 reason, by a second query on the same stream.
@@ -23,10 +26,8 @@ reason, by a second query on the same stream.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlake.config import fresh_folder
 from ledgerlake.operators import cleaning as ops
@@ -36,48 +37,17 @@ from ledgerlake.sources import fs
 from ledgerlake.sources.tables import read_table
 
 VALUE_COLUMNS = ["feed_day", "customer_id", "product_id", "quantity", "price", "ts_text"]
-STATE_SCHEMA = ("feed_day string, customer_id string, product_id string, quantity bigint, price double, "
-                "ts_text string")
-CHANGE_SCHEMA = ("transaction_id string, feed_day string, customer_id string, product_id string, quantity bigint, "
-                 "price double, ts_text string, prev_ts_text string, prev_quantity bigint, had_prev boolean")
+LATEST_SCHEMA = ("transaction_id string, feed_day string, customer_id string, product_id string, "
+                 "quantity bigint, price double, ts_text string")
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, name: str = "transaction_feed") -> DataFrame:
-    """The feed table read as a file stream, one file per micro-batch."""
+    """The feed read as a file stream: files named ``<name>*.parquet``, one per micro-batch."""
     return (spark.readStream.schema(TRANSACTION_FEED)
-            .option("pathGlobFilter", f"{name}.parquet").option("maxFilesPerTrigger", 1)
+            .option("pathGlobFilter", f"{name}*.parquet").option("maxFilesPerTrigger", 1)
             .parquet(tables_dir))
 
 
-def _order_key(row):
-    return tuple((v is not None and not (isinstance(v, float) and pd.isna(v)), v if v is not None else 0)
-                 for v in row)
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def keep_latest(key, batches, state):
-    """State function: keep the greatest version; emit a change row when it is replaced."""
-    best = tuple(state.get) if state.exists else None
-    prev = best
-    for pdf in batches:
-        for row in pdf[VALUE_COLUMNS].itertuples(index=False, name=None):
-            row = tuple(_none(v) for v in row)
-            if best is None or _order_key(row) > _order_key(best):
-                best = row
-    if best is None or best == prev:
-        return
-    state.update(best)
-    yield pd.DataFrame([{
-        "transaction_id": key[0], **dict(zip(VALUE_COLUMNS, best)),
-        "prev_ts_text": prev[5] if prev else None,
-        "prev_quantity": prev[3] if prev else None,
-        "had_prev": prev is not None,
-    }])
-
-
 def clean_stream(stream: DataFrame) -> DataFrame:
     typed = ops.typed_transactions(stream, "drop")
     return typed.select("transaction_id", "customer_id", "product_id", "quantity", "price",
@@ -85,30 +55,29 @@ def clean_stream(stream: DataFrame) -> DataFrame:
                         F.col("timestamp").cast("string").alias("ts_text"), "timestamp", "feed_date")
 
 
-def run_feed_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
-    """Run (or resume) the stream to the end of the available input; returns ``root``."""
-    cleaned = clean_stream(feed_stream(spark, tables_dir))
-    set_aside = (cleaned.where(F.col("timestamp").isNull())
-                 .select(*TRANSACTION_COLUMNS, "feed_date", F.lit("null_timestamp").alias("reason")))
-    q1 = (set_aside.writeStream.format("parquet").option("path", f"{root}/set_aside")
-          .option("checkpointLocation", f"{root}/checkpoints/set_aside").trigger(availableNow=True).start())
-    changes = (cleaned.where(F.col("timestamp").isNotNull())
-               .groupBy("transaction_id")
-               .applyInPandasWithState(keep_latest, CHANGE_SCHEMA, STATE_SCHEMA, "update",
-                                       GroupStateTimeout.NoTimeout))
+def _version_struct(prefix: str = "") -> F.Column:
+    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in VALUE_COLUMNS])
 
-    def write_changes(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
 
-    q2 = (changes.writeStream.outputMode("update").foreachBatch(write_changes)
-          .option("checkpointLocation", f"{root}/checkpoints/changes").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return root
+def daily_deltas(updates: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Signed units per sale date for the keys whose latest version changed.
 
-
-LATEST_SCHEMA = ("transaction_id string, feed_day string, customer_id string, product_id string, "
-                 "quantity bigint, price double, ts_text string")
+    ``updates`` holds each changed key's new latest version; ``earlier`` the
+    versions emitted by earlier micro-batches.  A key counts +units on its
+    new sale date and, when it had a version before, -units on the old one.
+    """
+    plus = updates.select(F.to_date(F.col("ts_text").cast("timestamp_ntz")).alias("date"),
+                          F.col("quantity").alias("units"), F.lit(1).alias("sales"))
+    if earlier is None:
+        minus = None
+    else:
+        keys = updates.select("transaction_id")
+        prev = (earlier.join(keys, "transaction_id", "left_semi").groupBy("transaction_id")
+                .agg(F.max(_version_struct()).alias("p")))
+        minus = prev.select(F.to_date(F.col("p.ts_text").cast("timestamp_ntz")).alias("date"),
+                            (-F.col("p.quantity")).alias("units"), F.lit(-1).alias("sales"))
+    signed = plus if minus is None else plus.unionByName(minus)
+    return signed.groupBy("date").agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
 
 
 def run_latest_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
@@ -116,7 +85,8 @@ def run_latest_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
 
     ``max(struct(feed_day, values...))`` per ``transaction_id`` lives in the
     JVM state store; in update mode every micro-batch emits only the keys
-    whose latest version changed, and those rows are written per batch id.
+    whose latest version changed.  Each batch writes those rows, and the
+    signed change in units per sale date they cause, under its batch id.
     """
     cleaned = clean_stream(feed_stream(spark, tables_dir))
     set_aside = (cleaned.where(F.col("timestamp").isNull())
@@ -124,11 +94,17 @@ def run_latest_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
     q1 = (set_aside.writeStream.format("parquet").option("path", f"{root}/set_aside")
           .option("checkpointLocation", f"{root}/checkpoints/set_aside").trigger(availableNow=True).start())
     latest = (cleaned.where(F.col("timestamp").isNotNull()).groupBy("transaction_id")
-              .agg(F.max(F.struct(*VALUE_COLUMNS)).alias("v"))
+              .agg(F.max(_version_struct()).alias("v"))
               .select("transaction_id", *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS]))
 
     def write_latest(batch: DataFrame, batch_id: int):
+        done = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, f"{root}/latest") if n.startswith("batch_id=")]
+        earlier_ids = [b for b in done if b < batch_id]
+        earlier = (spark.read.schema(LATEST_SCHEMA + ", batch_id int").parquet(f"{root}/latest")
+                   .where(F.col("batch_id").isin(earlier_ids)) if earlier_ids else None)
         batch.write.mode("overwrite").parquet(f"{root}/latest/batch_id={batch_id}")
+        updates = spark.read.schema(LATEST_SCHEMA).parquet(f"{root}/latest/batch_id={batch_id}")
+        daily_deltas(updates, earlier).write.mode("overwrite").parquet(f"{root}/daily/batch_id={batch_id}")
 
     q2 = (latest.writeStream.outputMode("update").foreachBatch(write_latest)
           .option("checkpointLocation", f"{root}/checkpoints/latest").trigger(availableNow=True).start())
@@ -137,12 +113,6 @@ def run_latest_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
     return root
 
 
-def read_changes(spark: SparkSession, root: str) -> DataFrame | None:
-    if not fs.list_names(spark, f"{root}/changes"):
-        return None
-    return spark.read.schema(CHANGE_SCHEMA + ", batch_id int").parquet(f"{root}/changes")
-
-
 def streaming_fact_ingest(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """The stored facts kept current with each sale's latest clean streamed version."""
     root = run_latest_stream(spark, tables_dir, work_root or fresh_folder(spark, "fact_stream"))
@@ -160,14 +130,9 @@ def streaming_fact_ingest(spark: SparkSession, tables_dir: str, work_root: str |
 
 def streaming_daily_quantity(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """Units per sale date over the streamed feed, each sale at its latest version."""
-    root = run_feed_stream(spark, tables_dir, work_root or fresh_folder(spark, "fact_stream"))
-    changes = read_changes(spark, root)
-    if changes is None:
+    root = run_latest_stream(spark, tables_dir, work_root or fresh_folder(spark, "fact_stream"))
+    if not fs.list_names(spark, f"{root}/daily"):
         return spark.createDataFrame([], "date date, total_quantity bigint")
-    plus = changes.select(F.to_date(F.col("ts_text").cast("timestamp_ntz")).alias("date"),
-                          F.col("quantity").alias("units"), F.lit(1).alias("sales"))
-    minus = changes.where("had_prev").select(F.to_date(F.col("prev_ts_text").cast("timestamp_ntz")).alias("date"),
-                                             (-F.col("prev_quantity")).alias("units"), F.lit(-1).alias("sales"))
-    totals = plus.unionByName(minus).groupBy("date").agg(F.sum("units").alias("total_quantity"),
-                                                         F.sum("sales").alias("_sales"))
+    deltas = spark.read.schema("date date, units bigint, sales bigint, batch_id int").parquet(f"{root}/daily")
+    totals = deltas.groupBy("date").agg(F.sum("units").alias("total_quantity"), F.sum("sales").alias("_sales"))
     return totals.where(F.col("_sales") > 0).select("date", F.col("total_quantity").cast("bigint")).orderBy("date")

@@ -102,3 +102,46 @@ def test_streaming_daily_quantity_equals_latest_versions(spark, sf001, scratch_d
         totals[v[5].date()] += v[3]
     got = [(r.date, r.total_quantity) for r in fact_stream.streaming_daily_quantity(spark, sf001, scratch_dir).collect()]
     assert got == sorted(totals.items())
+
+
+def test_stream_applies_late_corrections_across_batches(spark, scratch_dir):
+    import os
+    import time
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    tables = os.path.join(scratch_dir, "tables")
+    os.makedirs(tables)
+    d = dt.date
+    names = ["transaction_id", "customer_id", "product_id", "quantity", "price", "timestamp", "feed_date"]
+    # Made-up feed files arriving one after another.
+    files = [
+        [("k1", "C1", "P1", "5", "1.0", "2024-01-01T10:00:00", d(2024, 1, 2)),
+         ("k2", "C1", "P1", "2", "1.0", "2024-01-01T11:00:00", d(2024, 1, 2))],
+        [("k1", "C1", "P1", "7", "1.0", "2024-01-03T09:00:00", d(2024, 1, 10)),
+         ("k3", "C2", "P1", "4", "1.0", "2023-11-20T08:00:00", d(2024, 1, 10)),
+         ("k4", "C2", "P1", "1", "1.0", "2024-01-05", d(2024, 1, 10))],
+        [("k1", "C1", "P1", "5", "1.0", "2024-01-01T10:00:00", d(2024, 1, 2)),
+         ("k2", "C1", "P1", "x", "1.0", "2024-01-01T11:00:00", d(2024, 1, 11)),
+         ("k5", "C3", "P1", "3", "1.0", "2024-02-30T00:00:00", d(2024, 1, 11))],
+    ]
+    schema = pa.schema([(n, pa.string()) for n in names[:-1]] + [("feed_date", pa.date32())])
+    for i, rows in enumerate(files):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table({n: list(c) for n, c in zip(names, cols)}, schema=schema),
+                       os.path.join(tables, f"transaction_feed-{i:02d}.parquet"))
+        time.sleep(1.1)
+    from ledgerlake.schemas import FACT_SALES
+    spark.createDataFrame([], FACT_SALES).write.parquet(os.path.join(tables, "wh_fact_sales.parquet"))
+    work = os.path.join(scratch_dir, "work")
+    daily = [(r.date, r.total_quantity) for r in fact_stream.streaming_daily_quantity(spark, tables, work).collect()]
+    assert daily == [(d(2023, 11, 20), 4), (d(2024, 1, 1), 2), (d(2024, 1, 3), 7), (d(2024, 1, 5), 1)]
+    facts = {r.transaction_id: r.quantity for r in fact_stream.streaming_fact_ingest(spark, tables, work).collect()}
+    assert facts == {"k1": 7, "k2": 2, "k3": 4, "k4": 1}
+    assert len(fs_names(spark, os.path.join(work, "daily"))) == 3
+
+
+def fs_names(spark, path):
+    from ledgerlake.sources import fs
+    return [n for n in fs.list_names(spark, path) if n.startswith("batch_id=")]
