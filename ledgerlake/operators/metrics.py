@@ -120,25 +120,38 @@ def rank_top(df: DataFrame, k: int = 10, by=(), metric="total_sold", label="prod
 
 
 def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` product names with most units sold: ``product_name, total_sold, rank``."""
-    sales = fact.select("product_id", "quantity").join(
-        products.select("product_id", "product_name"), "product_id", "inner")
-    return rank_top(units_by_name(sales), k).select("product_name", "total_sold", "rank")
+    """The ``k`` product names with most units sold: ``product_name, total_sold, rank``.
+
+    Units are summed per product first (partial aggregation on the map
+    side absorbs a hot product), so the join with the dimension sees one
+    row per product instead of one per sale.
+    """
+    per_product = fact.groupBy("product_id").agg(F.sum("quantity").alias("_q"))
+    named = per_product.join(products.select("product_id", "product_name"), "product_id", "inner")
+    units = named.groupBy("product_name").agg(F.sum("_q").cast("bigint").alias("total_sold"))
+    return rank_top(units, k).select("product_name", "total_sold", "rank")
 
 
 def avg_order_value(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Mean line value per known customer: ``customer_id, avg_order_value``."""
-    known = fact.select("customer_id", "price", "quantity").join(
-        customers.select("customer_id"), "customer_id", "left_semi")
-    agg = known.groupBy("customer_id").agg(*exact_sum_parts())
-    return agg.select("customer_id", exact_mean().alias("avg_order_value"))
+    """Mean line value per known customer: ``customer_id, avg_order_value``.
+
+    Amounts are aggregated per customer before the semi join with the
+    dimension, so a hot customer is combined map-side.
+    """
+    per_customer = fact.groupBy("customer_id").agg(*exact_sum_parts())
+    known = per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return known.select("customer_id", exact_mean().alias("avg_order_value"))
 
 
 def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue per category at the prices paid: ``category, total_revenue``."""
-    sales = fact.select("product_id", "price", "quantity").join(
-        products.select("product_id", "category"), "product_id", "inner")
-    agg = sales.groupBy("category").agg(*exact_sum_parts())
+    """Revenue per category at the prices paid: ``category, total_revenue``.
+
+    Exact partial sums per product are joined to the dimension and merged
+    per category.
+    """
+    per_product = fact.groupBy("product_id").agg(*exact_sum_parts())
+    sales = per_product.join(products.select("product_id", "category"), "product_id", "inner")
+    agg = sales.groupBy("category").agg(*merge_sum_parts())
     return agg.select("category", exact_total().alias("total_revenue"))
 
 

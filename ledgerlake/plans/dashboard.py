@@ -161,22 +161,25 @@ def dashboard_rows(fact: DataFrame, products: DataFrame, customers: DataFrame,
     f = _with_day(fact.select("product_id", "customer_id", "price", "quantity", "timestamp"))
     grain = ["_day", "_midnight"]
 
-    named = f.join(products.select("product_id", "product_name", "category"), "product_id", "inner")
-    units = named.groupBy(*grain, "product_name").agg(F.sum("quantity").alias("_q"))
+    # Facts are first combined per day and product (or customer), so the
+    # dimension joins and the request join see day-level rows only.
+    per_product = f.groupBy(*grain, "product_id").agg(F.sum("quantity").alias("_q"), *metrics.exact_sum_parts())
+    named = per_product.join(products.select("product_id", "product_name", "category"), "product_id", "inner")
+    units = named.groupBy(*grain, "product_name").agg(F.sum("_q").alias("_q"))
     top = (_per_request(units, req_days).groupBy("request_id", "product_name")
            .agg(F.sum("_q").cast("bigint").alias("total_sold")))
     top = metrics.rank_top(top, k, by=["request_id"]).select(
         "request_id", F.lit("top_products").alias("section"), F.col("product_name").alias("label"),
         F.col("total_sold").cast("double").alias("value"), F.col("rank").cast("int").alias("position"))
 
-    known = f.join(customers.select("customer_id"), "customer_id", "left_semi")
-    per_cust = known.groupBy(*grain, "customer_id").agg(*metrics.exact_sum_parts())
+    per_cust = (f.groupBy(*grain, "customer_id").agg(*metrics.exact_sum_parts())
+                .join(customers.select("customer_id"), "customer_id", "left_semi"))
     aov = (_per_request(per_cust, req_days).groupBy("request_id", "customer_id")
            .agg(*metrics.merge_sum_parts())
            .select("request_id", F.lit("avg_order_value").alias("section"), F.col("customer_id").alias("label"),
                    metrics.exact_mean().alias("value"), F.lit(None).cast("int").alias("position")))
 
-    per_cat = named.groupBy(*grain, "category").agg(*metrics.exact_sum_parts())
+    per_cat = named.groupBy(*grain, "category").agg(*metrics.merge_sum_parts())
     rev = (_per_request(per_cat, req_days).groupBy("request_id", "category")
            .agg(*metrics.merge_sum_parts())
            .select("request_id", F.lit("revenue_by_category").alias("section"), F.col("category").alias("label"),
