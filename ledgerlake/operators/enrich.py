@@ -5,8 +5,9 @@ name and category of the catalogue file in force that day.  The file in
 force is found with a JVM-side array lookup over the list of catalogue
 file dates (one entry per file), so no join is needed for it; the product
 join is then an equi-join on ``(catalogue date, product_id)`` that Spark
-may broadcast (when the measured catalogue side is small) or shuffle, with
-adaptive execution splitting the hot product's partition.
+may broadcast (when the measured catalogue side is small) or shuffle; a
+product holding a large share of the day's sales is salted over several
+tasks (:mod:`ledgerlake.operators.skew`).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import catalogue_in_force
+from ledgerlake.operators.skew import salted_join
 from ledgerlake.schemas import TRANSACTION_COLUMNS
 
 SALES_COLUMNS = TRANSACTION_COLUMNS + ["product_name", "category"]
@@ -34,7 +36,7 @@ def enrich_sales(tx_by_day: DataFrame, products_by_file: DataFrame,
     tx = tx_by_day.withColumn("_catalogue_date", catalogue_in_force(F.col("feed_date"), catalogue_dates))
     products = products_by_file.select(
         F.col("feed_date").alias("_catalogue_date"), "product_id", "product_name", "category")
-    joined = tx.join(products, ["_catalogue_date", "product_id"], "inner")
+    joined = salted_join(tx, products, ["_catalogue_date", "product_id"], "inner")
     return joined.select(*SALES_COLUMNS, "feed_date")
 
 
