@@ -25,18 +25,25 @@ SALES_COLUMNS = TRANSACTION_COLUMNS + ["product_name", "category"]
 
 
 def enrich_sales(tx_by_day: DataFrame, products_by_file: DataFrame,
-                 catalogue_dates: list[dt.date]) -> DataFrame:
+                 catalogue_dates: list[dt.date], raw_feed: DataFrame | None = None) -> DataFrame:
     """Daily clean transactions joined to the clean catalogue in force on their day.
 
     ``tx_by_day`` holds clean transactions with ``feed_date``;
     ``products_by_file`` clean catalogue rows with the ``feed_date`` of
     their file.  A transaction matching k catalogue rows appears k times;
     unmatched ones are dropped.  The price kept is the price paid.
+    ``raw_feed`` (the feed rows before cleaning) is only read, by its
+    ``feed_date`` and ``product_id`` columns, to find hot products cheaply.
     """
     tx = tx_by_day.withColumn("_catalogue_date", catalogue_in_force(F.col("feed_date"), catalogue_dates))
     products = products_by_file.select(
         F.col("feed_date").alias("_catalogue_date"), "product_id", "product_name", "category")
-    joined = salted_join(tx, products, ["_catalogue_date", "product_id"], "inner")
+    keys = ["_catalogue_date", "product_id"]
+    sample = None
+    if raw_feed is not None:
+        sample = raw_feed.select(catalogue_in_force(F.col("feed_date"), catalogue_dates).alias("_catalogue_date"),
+                                 "product_id")
+    joined = salted_join(tx, products, keys, "inner", key_sample=sample)
     return joined.select(*SALES_COLUMNS, "feed_date")
 
 

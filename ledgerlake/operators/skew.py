@@ -8,6 +8,7 @@ each holds more than that fraction of the rows), spreads the hot keys' rows
 of the large side over ``buckets`` salt values derived from the row itself
 (so a recomputed task gets the same salt), and copies the small side's rows
 for hot keys once per salt value.  Other keys join as usual with salt 0.
+A small side whose row count is below a limit is broadcast instead.
 """
 
 from __future__ import annotations
@@ -32,16 +33,26 @@ def hot_keys(df: DataFrame, keys: list[str], hot_fraction: float = 0.01) -> Data
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                buckets: int = 32, hot_fraction: float = 0.01, salt_columns: list[str] | None = None) -> DataFrame:
+                buckets: int = 32, hot_fraction: float = 0.01, salt_columns: list[str] | None = None,
+                key_sample: DataFrame | None = None, broadcast_rows: int = 200_000) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` spread over ``buckets`` tasks.
 
     ``how`` must keep the large side's rows independent of each other
     (``inner`` or ``left``).  ``salt_columns`` (default: all of ``big``'s
-    columns) decide each hot row's salt.
+    columns) decide each hot row's salt.  ``key_sample`` is a cheaper frame
+    with the same key distribution (for instance the raw key columns before
+    cleaning) used to find hot keys; any choice of hot keys gives the same
+    rows, only the balance differs.
+
+    When the small side has at most ``broadcast_rows`` rows (counted, so the
+    bound is checked, not estimated) it is broadcast instead: a broadcast
+    join has no skew to fix.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = hot_keys(big, keys, hot_fraction)
+    if broadcast_rows and small.count() <= broadcast_rows:
+        return big.join(F.broadcast(small), keys, how)
+    hot = hot_keys(key_sample if key_sample is not None else big.select(*keys), keys, hot_fraction)
     if hot is None:
         return big.join(small, keys, how)
     marker = F.broadcast(hot)

@@ -120,8 +120,10 @@ FACT_VALUE_COLUMNS = TRANSACTION_COLUMNS[1:]
 def fact_replay_rows(spark: SparkSession, tables_dir: str, days: list[dt.date]) -> DataFrame:
     """Each pending day's fact batch with the reason a row is set aside (null when accepted)."""
     catalog, feed = feeds(spark, tables_dir)
-    tx = ops.clean_transactions(ops.feed_days(feed, days), by_day=True)
-    sales = join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), ops.file_dates(catalog))
+    day_feed = ops.feed_days(feed, days)
+    tx = ops.clean_transactions(day_feed, by_day=True)
+    sales = join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), ops.file_dates(catalog),
+                                  raw_feed=day_feed)
     batch = sales.select(*TRANSACTION_COLUMNS, "feed_date").distinct()
     q = F.col("quantity")
     long_id = F.lit(False)

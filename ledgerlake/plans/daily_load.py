@@ -331,9 +331,10 @@ def insert_new_customers(spark: SparkSession, tables_dir: str, run_date=None, ru
 def _fact_batch(spark, tables_dir, day):
     catalog, feed = feeds(spark, tables_dir)
     dates = ops.file_dates(catalog)
-    tx = ops.clean_transactions(ops.feed_days(feed, [day]), by_day=True)
+    day_feed = ops.feed_days(feed, [day])
+    tx = ops.clean_transactions(day_feed, by_day=True)
     sales = join_ops.enrich_sales(tx, ops.clean_products(ops.catalogue_file_for(catalog, day, dates), by_file=True),
-                                  dates)
+                                  dates, raw_feed=day_feed)
     return sales.select(*TRANSACTION_COLUMNS).distinct()
 
 

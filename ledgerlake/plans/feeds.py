@@ -104,9 +104,10 @@ def customer_dimension(spark: SparkSession, tables_dir: str, days=None) -> DataF
 def enrich_sales(spark: SparkSession, tables_dir: str, days=None, on_bad_quantity: str = "drop") -> DataFrame:
     """Each day's clean transactions joined to the catalogue in force that day."""
     catalog, feed = feeds(spark, tables_dir)
-    tx = ops.clean_transactions(ops.feed_days(feed, days), on_bad_quantity, by_day=True)
+    day_feed = ops.feed_days(feed, days)
+    tx = ops.clean_transactions(day_feed, on_bad_quantity, by_day=True)
     dates = ops.file_dates(catalog)
-    return join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), dates)
+    return join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), dates, raw_feed=day_feed)
 
 
 def revenue_by_category_from_raw(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:

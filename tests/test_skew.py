@@ -12,7 +12,7 @@ def test_salted_join_matches_plain_join(spark):
     assert "hot" in {r.k for r in hot_keys(big, ["k"]).collect()}
     assert {r.k for r in hot_keys(big, ["k"], hot_fraction=0.2).collect()} == {"hot"}
     for how in ("inner", "left"):
-        salted = sorted(tuple(r) for r in salted_join(big, small, ["k"], how, buckets=8).collect())
+        salted = sorted(tuple(r) for r in salted_join(big, small, ["k"], how, buckets=8, broadcast_rows=0).collect())
         plain = sorted(tuple(r) for r in big.join(small, ["k"], how).collect())
         assert salted == plain
 
@@ -20,7 +20,15 @@ def test_salted_join_matches_plain_join(spark):
 def test_salt_spreads_hot_rows(spark):
     big = spark.createDataFrame([(i, "hot") for i in range(4000)], "id long, k string")
     small = spark.createDataFrame([("hot", 1)], "k string, v int")
-    joined = salted_join(big, small, ["k"], buckets=8)
+    joined = salted_join(big, small, ["k"], buckets=8, broadcast_rows=0)
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert joined.count() == 4000
     assert len(per_task) >= 1
+
+
+def test_small_side_is_broadcast(spark):
+    big = spark.createDataFrame([(i, "hot") for i in range(100)], "id long, k string")
+    small = spark.createDataFrame([("hot", 1)], "k string, v int")
+    joined = salted_join(big, small, ["k"])
+    assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 100
