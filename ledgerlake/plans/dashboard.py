@@ -85,6 +85,17 @@ def approx_order_value_quartiles(spark: SparkSession, tables_dir: str, accuracy:
     return metrics.approx_quartiles(avg_order_value(spark, tables_dir), accuracy=accuracy)
 
 
+def dashboard_results(spark: SparkSession, tables_dir: str, start=None, end=None) -> dict[str, DataFrame]:
+    """The four dashboard results (and the two chart figures) for one date range, by name."""
+    return {
+        "top_products": top_products(spark, tables_dir, start, end),
+        "avg_order_value": avg_order_value(spark, tables_dir, start, end),
+        "revenue_by_category": revenue_by_category(spark, tables_dir, start, end),
+        "daily_sales_quantity": daily_sales_quantity(spark, tables_dir, start, end),
+        "revenue_share": revenue_share(spark, tables_dir, start, end),
+    }
+
+
 def warehouse_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fourteen column checks of the stored warehouse tables."""
     return quality.warehouse_checks(*warehouse(spark, tables_dir))
