@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,30 +184,49 @@ def _box_positions(n: int) -> dict[float, float]:
     return {p: min(max(n * p - 0.5, 0.0), float(n - 1)) for p in QUARTILES}
 
 
-def order_statistics(values: DataFrame, col: str, ranks: list[int], buckets: int = 256) -> dict[int, float]:
-    """Exact values at 0-based ranks of the sorted non-null ``col``, computed distributedly.
+def value_ranks(values: DataFrame, col: str, buckets: int = 64) -> tuple[DataFrame, int, DataFrame]:
+    """Distinct values of ``col`` with the 0-based rank range each covers, the count,
+    and the persisted per-value counts (for the caller to ``unpersist``).
 
-    Equal values are first counted together, so a value shared by many rows
-    is one record.  Distinct values are cut into ``buckets`` value ranges at
+    Equal values are counted together, so a value shared by many rows is
+    one record.  Distinct values are cut into ``buckets`` value ranges at
     approximate quantiles; each range is ranked in its own task with a
-    running count, and offsets come from the per-range totals (at most
-    ``buckets`` numbers).  Only the rows covering the asked ranks reach the
-    driver.
+    running count, and the ranges' offsets come from their totals (at most
+    ``buckets`` rows, broadcast).  Two jobs: the cuts and the range totals.
     """
-    counted = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    cuts = sorted(set(counted.approxQuantile(col, [i / buckets for i in range(1, buckets)], 1.0 / buckets)))
-    cut_arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    bucketed = counted.withColumn("_b", F.size(F.filter(cut_arr, lambda c: c < F.col(col))))
-    totals = {r["_b"]: r["_t"] for r in bucketed.groupBy("_b").agg(F.sum("_c").alias("_t")).collect()}
-    offsets, running = {}, 0
-    for b in sorted(totals):
-        offsets[b] = running
-        running += totals[b]
-    off_map = F.create_map(*[x for b in sorted(offsets) for x in (F.lit(b), F.lit(offsets[b]))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
+    spark = values.sparkSession
+    present = values.where(F.col(col).isNotNull())
+    cuts = sorted(set(present.approxQuantile(col, [i / buckets for i in range(1, buckets)], 1.0 / buckets)))
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + F.when(F.col(col) > F.lit(float(c)), 1).otherwise(0)
+    counted = (present.groupBy(bucket.alias("_b"), F.col(col)).agg(F.count(F.lit(1)).alias("_c"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    totals = sorted((r["_b"], r["_t"]) for r in counted.groupBy("_b").agg(F.sum("_c").alias("_t")).collect())
+    offsets, running = [], 0
+    for b, t in totals:
+        offsets.append((b, running))
+        running += t
+    off = F.broadcast(spark.createDataFrame(offsets, "_b int, _off bigint"))
     w = Window.partitionBy("_b").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (bucketed.withColumn("_end", F.element_at(off_map, F.col("_b")) + F.sum("_c").over(w) - 1)
+    ranked = (counted.join(off, "_b").withColumn("_end", F.col("_off") + F.sum("_c").over(w) - 1)
               .withColumn("_start", F.col("_end") - F.col("_c") + 1))
+    return ranked, running, counted
+
+
+def order_statistics(values: DataFrame, col: str, ranks: list[int], buckets: int = 64) -> dict[int, float]:
+    """Exact values at 0-based ranks of the sorted non-null ``col`` (see :func:`value_ranks`).
+
+    Only the rows covering the asked ranks reach the driver.
+    """
+    ranked, _, counted = value_ranks(values, col, buckets)
+    try:
+        return _values_at(ranked, col, ranks)
+    finally:
+        counted.unpersist()
+
+
+def _values_at(ranked: DataFrame, col: str, ranks) -> dict[int, float]:
     want = sorted(set(ranks))
     hit = F.lit(False)
     for r in want:
@@ -229,31 +249,40 @@ def order_value_distribution(aov: DataFrame, col: str = "avg_order_value") -> Da
     over the values with the fences as literals.  Empty input gives no row.
     """
     spark = aov.sparkSession
-    values = aov.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
     schema = ("n bigint, q1 double, median double, q3 double, lower_whisker double, "
               "upper_whisker double, outliers bigint")
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    pos = _box_positions(n)
-    ranks = sorted({int(math.floor(h)) for h in pos.values()} | {int(math.ceil(h)) for h in pos.values()})
-    stats = order_statistics(values, "v", ranks)
-
-    def interp(h):
-        lo, hi = int(math.floor(h)), int(math.ceil(h))
-        return stats[lo] + (h - lo) * (stats[hi] - stats[lo])
-
-    q1, med, q3 = (interp(pos[p]) for p in QUARTILES)
-    iqr = q3 - q1
-    lo_f, hi_f = q1 - 1.5 * iqr, q3 + 1.5 * iqr
-    v = F.col("v")
-    return values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.lit(q1).alias("q1"), F.lit(med).alias("median"), F.lit(q3).alias("q3"),
-        F.min(F.when(v >= F.lit(lo_f), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.lit(hi_f), v)).alias("upper_whisker"),
-        F.count_if((v < F.lit(lo_f)) | (v > F.lit(hi_f))).alias("outliers"),
-    )
+    # The per-customer values are read by several passes; keep them once
+    # (spilling to disk) instead of recomputing them from the facts.
+    values = aov.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = None
+    try:
+        ranked, n, counted = value_ranks(values, "v")
+        if n == 0:
+            return spark.createDataFrame([], schema)
+        pos = _box_positions(n)
+        ranks = sorted({int(math.floor(h)) for h in pos.values()} | {int(math.ceil(h)) for h in pos.values()})
+        stats = _values_at(ranked, "v", ranks)
+
+        def interp(h):
+            lo, hi = int(math.floor(h)), int(math.ceil(h))
+            return stats[lo] + (h - lo) * (stats[hi] - stats[lo])
+
+        q1, med, q3 = (interp(pos[p]) for p in QUARTILES)
+        iqr = q3 - q1
+        lo_f, hi_f = q1 - 1.5 * iqr, q3 + 1.5 * iqr
+        v, c = F.col("v"), F.col("_c")
+        row = ranked.agg(
+            F.min(F.when(v >= F.lit(lo_f), v)).alias("lower_whisker"),
+            F.max(F.when(v <= F.lit(hi_f), v)).alias("upper_whisker"),
+            F.sum(F.when((v < F.lit(lo_f)) | (v > F.lit(hi_f)), c).otherwise(0)).alias("outliers"),
+        ).first()
+    finally:
+        values.unpersist()
+        if counted is not None:
+            counted.unpersist()
+    # One summary row, built from the scalars computed above.
+    return spark.createDataFrame([(n, q1, med, q3, row["lower_whisker"], row["upper_whisker"], row["outliers"])],
+                                 schema)
 
 
 def approx_quartiles(aov: DataFrame, col: str = "avg_order_value", accuracy: int = 10000) -> DataFrame:
