@@ -99,15 +99,21 @@ def day_batches(spark: SparkSession, tables_dir: str, run_date: dt.date,
 # --- lake --------------------------------------------------------------------------
 
 def lake_backup(spark: SparkSession, batches: DayBatches, root: str, run_date: dt.date) -> DataFrame:
-    """Write the three dated snapshots and return the manifest (row counts read back)."""
+    """Write the three dated snapshots and return the manifest.
+
+    Row counts are taken from the snapshots as written (read back), for
+    all three tables in one job.
+    """
     spark_schema = {"products": CLEAN_PRODUCTS, "transactions": CLEAN_TRANSACTIONS}
-    rows = []
+    paths, counts = {}, None
     for name, df in (("products", batches.products), ("transactions", batches.transactions),
                      ("sales", batches.sales)):
-        path = lake.write_snapshot(df, root, name, run_date)
-        schema = spark_schema.get(name) or df.schema
-        rows.append((name, path, lake.read_snapshot(spark, path, schema).count()))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        paths[name] = lake.write_snapshot(df, root, name, run_date)
+        back = lake.read_snapshot(spark, paths[name], spark_schema.get(name) or df.schema)
+        part = back.select(F.lit(name).alias("table_name"))
+        counts = part if counts is None else counts.unionByName(part)
+    rows = {r["table_name"]: r["n"] for r in counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return spark.createDataFrame([(n, p, rows.get(n, 0)) for n, p in paths.items()], MANIFEST_SCHEMA)
 
 
 def daily_lake_backup(spark: SparkSession, tables_dir: str, run_date=None, snapshot_root: str | None = None,
@@ -151,22 +157,24 @@ def would_be_tables(current: dict[str, DataFrame], batches: DayBatches, run_time
 def batch_counts(current: dict[str, DataFrame], batches: DayBatches) -> list[tuple]:
     """Per table: (table, distinct batch rows, keys new to the target, keys present, has conflicts).
 
-    One aggregate per table: batch rows are distinct, so a key has two
+    One job for the three tables: batch rows are distinct, so a key has two
     versions exactly when there are more rows than distinct keys.
     """
-    out = []
+    parts = None
     for table, batch, key in (("dim_products", batches.products, "product_id"),
                               ("dim_customers", batches.customers, "customer_id"),
                               ("fact_sales", batches.facts, "transaction_id")):
         stored = current[table].select(key).withColumn("_present", F.lit(True))
-        row = (batch.join(stored, key, "left")
+        agg = (batch.join(stored, key, "left")
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.count_distinct(F.when(F.col("_present").isNull(), F.col(key))).alias("new_keys"),
                     F.count_distinct(F.when(F.col("_present"), F.col(key))).alias("present_keys"),
                     F.count_distinct(key).alias("keys"))
-               .first())
-        out.append((table, row["rows"], row["new_keys"], row["present_keys"], row["rows"] > row["keys"]))
-    return out
+               .withColumn("table_name", F.lit(table)))
+        parts = agg if parts is None else parts.unionByName(agg)
+    got = {r["table_name"]: r for r in parts.collect()}
+    return [(t, got[t]["rows"], got[t]["new_keys"], got[t]["present_keys"], got[t]["rows"] > got[t]["keys"])
+            for t in ("dim_products", "dim_customers", "fact_sales")]
 
 
 def staged_violations(spark: SparkSession, staged: dict[str, str], batches: DayBatches) -> list[str]:
@@ -184,11 +192,13 @@ def staged_violations(spark: SparkSession, staged: dict[str, str], batches: DayB
                for r in rules.collect() if not r["passed"]]
     if out_of_range:
         reasons.append(f"fact_sales.quantity int32_range: {out_of_range}")
+    keys = None
     for table, key in (("dim_products", "product_id"), ("dim_customers", "customer_id"),
                        ("fact_sales", "transaction_id")):
-        bad = quality.primary_key_violations(tables[table], table, key).count()
-        if bad:
-            reasons.append(f"{table}: {bad} null or repeated key value(s)")
+        bad = quality.primary_key_violations(tables[table], table, key).select("table_name")
+        keys = bad if keys is None else keys.unionByName(bad)
+    for r in keys.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect():
+        reasons.append(f"{r['table_name']}: {r['n']} null or repeated key value(s)")
     return reasons
 
 
