@@ -381,3 +381,27 @@ def column_constraints(spark: SparkSession, tables_dir: str, run_date=None, run_
                (("dim_products", "wh_products"), ("dim_customers", "wh_customers"), ("fact_sales", "wh_fact_sales"))}
     wb = would_be_tables(current, batches, ts)
     return quality.column_constraints(wb["dim_products"], wb["dim_customers"], wb["fact_sales"])
+
+
+HISTORY_SCHEMA = ("run_date date, run_time timestamp_ntz, version string, table_name string, "
+                  "batch_rows bigint, inserted bigint, updated bigint")
+
+
+def load_history(spark: SparkSession, tables_dir: str, run_date=None, warehouse_root: str | None = None) -> DataFrame:
+    """One row per table of every committed daily load of a warehouse, oldest first.
+
+    Without a warehouse folder, the daily load for the run date is run into
+    a fresh one first, so the history shows that load.
+    """
+    root = warehouse_root
+    if root is None:
+        root = fresh_folder(spark, "warehouse")
+        daily_etl_run(spark, tables_dir, run_date, warehouse_root=root, fail_on_check_failure=False)
+    rows = []
+    for commit in Warehouse(spark, root, tables_dir).commits():
+        if commit.get("run_date") is None:
+            continue
+        for table, batch_rows, inserted, updated, _ in commit.get("summary", []):
+            rows.append((dt.date.fromisoformat(commit["run_date"]), dt.datetime.fromisoformat(commit["run_time"]),
+                         commit["version"], table, batch_rows, inserted, updated))
+    return spark.createDataFrame(rows, HISTORY_SCHEMA)

@@ -33,6 +33,11 @@ from ledgerlake.sources.tables import read_table
 SEED_NAMES = {"dim_products": "wh_products", "dim_customers": "wh_customers", "fact_sales": "wh_fact_sales"}
 
 
+def empty_star_schema(spark: SparkSession) -> dict[str, DataFrame]:
+    """The three star-schema tables with their declared types and no rows (a first load's target)."""
+    return {t: spark.createDataFrame([], schema) for t, schema in WAREHOUSE_SCHEMAS.items()}
+
+
 def new_version(run_date: dt.date | None = None) -> str:
     """A version name that sorts by creation time."""
     day = run_date.strftime("%Y%m%d") if run_date else "nodate"

@@ -134,3 +134,20 @@ def test_catalogue_conflict_day_is_rejected(spark, sf001, scratch_dir):
     summary = daily_load.daily_etl_run(spark, sf001, CONFLICT_DAY, T1, f"{scratch_dir}/lake", f"{scratch_dir}/wh")
     assert not any(r.written for r in summary.collect())
     assert daily_load.Warehouse(spark, f"{scratch_dir}/wh", sf001).latest_commit() is None
+
+
+def test_load_history_lists_committed_loads(spark, sf001, scratch_dir):
+    wh = f"{scratch_dir}/wh"
+    day2 = dt.date(2024, 5, 16)
+    daily_load.daily_etl_run(spark, sf001, BUSY_DAY, T1, f"{scratch_dir}/lake", wh, fail_on_check_failure=False)
+    daily_load.daily_etl_run(spark, sf001, day2, T1, f"{scratch_dir}/lake", wh, fail_on_check_failure=False)
+    history = daily_load.load_history(spark, sf001, warehouse_root=wh).collect()
+    assert [r.run_date for r in history] == [BUSY_DAY] * 3 + [day2] * 3
+    assert {r.table_name for r in history} == {"dim_products", "dim_customers", "fact_sales"}
+
+
+def test_empty_star_schema_has_declared_types(spark):
+    from ledgerlake.sources.warehouse import empty_star_schema
+    tables = empty_star_schema(spark)
+    assert tables["fact_sales"].schema["quantity"].dataType.simpleString() == "int"
+    assert all(df.count() == 0 for df in tables.values())
