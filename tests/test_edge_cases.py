@@ -41,3 +41,20 @@ def test_catalogue_in_force_picks_latest_file_not_after_day(spark):
     joined = join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), [early, late])
     names = sorted((r.feed_date, r.product_name, r.price) for r in joined.collect())
     assert names == [(dt.date(2024, 1, 31), "Old name", 200.0), (dt.date(2024, 2, 1), "New name", 200.0)]
+
+
+def test_wall_clock_values_do_not_shift_with_session_time_zone(spark):
+    from ledgerlake.operators import merge
+    from ledgerlake.schemas import CLEAN_PRODUCTS
+    run_time = dt.datetime(2024, 8, 4, 0, 0)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        target = spark.createDataFrame([], DIM_PRODUCTS)
+        batch = spark.createDataFrame([("P1", "a", "c", 1.0)], CLEAN_PRODUCTS)
+        row = merge.upsert(target, batch, "product_id", run_time).first()
+        assert row.created_at == run_time
+        fact = spark.createDataFrame([("t", "C", "P", 1, 1.0, dt.datetime(2024, 3, 12), None, None, None)], FACT_SALES)
+        assert metrics.date_range_filter(fact, "2024-03-01", "2024-03-12").count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
