@@ -177,13 +177,22 @@ def batch_counts(current: dict[str, DataFrame], batches: DayBatches) -> list[tup
             for t in ("dim_products", "dim_customers", "fact_sales")]
 
 
-def staged_violations(spark: SparkSession, staged: dict[str, str], batches: DayBatches) -> list[str]:
+def staged_violations(spark: SparkSession, staged: dict, batches: DayBatches) -> list[str]:
     """Reasons a staged load must not be published: broken column rules or bad keys.
 
-    The staged Parquet tables are scanned column-wise.  The 32-bit rule is
-    checked on the batch, the only source of 64-bit quantities.
+    The folders this load wrote are scanned column-wise.  Fact months the
+    load did not touch were audited when they were written and hold no batch
+    key, so the rewritten months decide.  The 32-bit rule is checked on the
+    batch, the only source of 64-bit quantities.
     """
-    tables = {t: spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(p) for t, p in staged.items()}
+    def load(table):
+        path = staged[table]
+        schema = WAREHOUSE_SCHEMAS[table]
+        if isinstance(path, list):
+            return spark.read.schema(schema).parquet(*path) if path else spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+
+    tables = {t: load(t) for t in staged}
     wide = tables["fact_sales"].withColumn("quantity", F.lit(0))
     rules = quality.column_constraints(tables["dim_products"], tables["dim_customers"], wide)
     out_of_range = batches.facts.where((F.col("quantity") < quality.INT32_MIN)
@@ -202,6 +211,43 @@ def staged_violations(spark: SparkSession, staged: dict[str, str], batches: DayB
     return reasons
 
 
+def _month_of(path: str) -> str:
+    return path.rstrip("/").rsplit("=", 1)[-1]
+
+
+def stage_load(spark: SparkSession, warehouse: Warehouse, current: dict[str, DataFrame], batches: DayBatches,
+               run_time: dt.datetime, version: str) -> tuple[dict, dict]:
+    """Write the merged tables; returns (folders to publish, folders written by this load).
+
+    Dimensions are rewritten whole.  The fact table is rewritten only in the
+    sale months that hold a batch key now or after the merge; on the first
+    load from the seed table every month is written.
+    """
+    would_be = would_be_tables(current, batches, run_time)
+    staged = warehouse.stage({t: would_be[t] for t in ("dim_products", "dim_customers")}, version)
+    own = dict(staged)
+    parts = warehouse.parts("fact_sales")
+    if parts is None:
+        fact = would_be["fact_sales"]
+        reuse = []
+    else:
+        month = F.date_format(F.col("timestamp"), "yyyy-MM")
+        keys = batches.facts.select("transaction_id")
+        old = current["fact_sales"].join(keys, "transaction_id", "left_semi").select(month.alias("m"))
+        new = batches.facts.select(month.alias("m"))
+        touched = {r["m"] for r in old.unionByName(new).distinct().collect()}
+        reuse = [p for p in parts if _month_of(p) not in touched]
+        affected = [p for p in parts if _month_of(p) in touched]
+        schema = WAREHOUSE_SCHEMAS["fact_sales"]
+        base = (spark.read.schema(schema).parquet(*affected) if affected else spark.createDataFrame([], schema))
+        fact = merge_ops.upsert(base.withColumn("quantity", F.col("quantity").cast("bigint")),
+                                batches.facts, "transaction_id", run_time)
+    all_parts, written = warehouse.stage_by_month("fact_sales", fact, version, reuse)
+    staged["fact_sales"] = all_parts
+    own["fact_sales"] = written
+    return staged, own
+
+
 @dataclass
 class LoadResult:
     summary: list[tuple]
@@ -232,10 +278,10 @@ def load_star_schema(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
         log.warning("load for %s rejected: %s", run_date, "; ".join(reasons))
         return LoadResult(rejected, False, reasons, None)
     version = new_version(run_date)
-    staged = warehouse.stage(would_be_tables(current, batches, run_time), version)
-    reasons = staged_violations(spark, staged, batches)
+    staged, own = stage_load(spark, warehouse, current, batches, run_time, version)
+    reasons = staged_violations(spark, own, batches)
     if reasons:
-        warehouse.discard(staged)
+        warehouse.discard(own)
         log.warning("load for %s rejected: %s", run_date, "; ".join(reasons))
         return LoadResult(rejected, False, reasons, None)
     if stop_at == "before_commit":

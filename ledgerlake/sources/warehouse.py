@@ -2,8 +2,14 @@
 
 Layout under a warehouse root ``W``::
 
-    W/tables/<table>/<version>/      Parquet files of one table version
-    W/commits/<version>.json         commit record naming the version
+    W/tables/<table>/<version>/                    Parquet files of one table version
+    W/tables/fact_sales/<version>/sale_month=M/    facts of one sale month, written by one load
+    W/commits/<version>.json                       commit record naming the versions
+
+The fact table is kept by sale month: a load rewrites only the months that
+hold its batch's keys (before or after the merge) and publishes the other
+months' folders again unchanged, so a day's load does not rewrite the
+whole history.
 
 A load writes the new version of every table it changes into fresh
 folders, then publishes them together by writing one small commit record.
@@ -24,11 +30,15 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.schemas import WAREHOUSE_SCHEMAS
 from ledgerlake.sources import fs
 from ledgerlake.sources.tables import read_table
 
+#: Folder-name column of the fact table's sale-month partitions.
+MONTH_COLUMN = "sale_month"
+
 #: Seed table names of the warehouse tables.
 SEED_NAMES = {"dim_products": "wh_products", "dim_customers": "wh_customers", "fact_sales": "wh_fact_sales"}
 
@@ -67,12 +77,23 @@ class Warehouse:
         hits = [c for c in self.commits() if c.get("run_date") == run_date.isoformat()]
         return hits[-1] if hits else None
 
+    def parts(self, table: str) -> list[str] | None:
+        """Month folders of a table kept by sale month, or None when it is one folder or the seed."""
+        commit = self.latest_commit()
+        entry = commit["tables"].get(table) if commit else None
+        return list(entry) if isinstance(entry, list) else None
+
     def read(self, table: str) -> DataFrame:
         """Current committed version of a table (the seed table before any commit)."""
         commit = self.latest_commit()
         schema = WAREHOUSE_SCHEMAS[table]
         if commit and table in commit["tables"]:
-            return self.spark.read.schema(schema).parquet(commit["tables"][table])
+            entry = commit["tables"][table]
+            if isinstance(entry, list):
+                if not entry:
+                    return self.spark.createDataFrame([], schema)
+                return self.spark.read.schema(schema).parquet(*entry)
+            return self.spark.read.schema(schema).parquet(entry)
         if self.seed_dir is None:
             return self.spark.createDataFrame([], schema)
         return read_table(self.spark, self.seed_dir, SEED_NAMES[table])
@@ -93,10 +114,26 @@ class Warehouse:
             paths[table] = path
         return paths
 
-    def discard(self, paths: dict[str, str]) -> None:
-        """Remove staged folders of a load that will not be committed."""
+    def stage_by_month(self, table: str, df: DataFrame, version: str, reuse: list[str]) -> tuple[list[str], list[str]]:
+        """Write rows partitioned by sale month; returns (all month folders, newly written ones).
+
+        ``reuse`` are month folders of the current version that the load does
+        not touch; they are published again as they are.
+        """
+        path = self.table_path(table, version)
+        schema = WAREHOUSE_SCHEMAS[table]
+        cols = [df[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields]
+        month = F.date_format(F.col("timestamp"), "yyyy-MM")
+        (df.select(*cols).withColumn(MONTH_COLUMN, month).hint("rebalance", MONTH_COLUMN)
+         .write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(path))
+        written = [f"{path}/{n}" for n in fs.list_names(self.spark, path) if n.startswith(f"{MONTH_COLUMN}=")]
+        return sorted(reuse) + written, written
+
+    def discard(self, paths: dict) -> None:
+        """Remove staged folders of a load that will not be committed (only this load's own)."""
         for path in paths.values():
-            fs.remove_own(self.spark, path)
+            for p in (path if isinstance(path, list) else [path]):
+                fs.remove_own(self.spark, p)
 
     def commit(self, paths: dict[str, str], version: str, run_date: dt.date | None,
                run_time: dt.datetime | None, extra: dict | None = None) -> dict:

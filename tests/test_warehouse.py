@@ -151,3 +151,23 @@ def test_empty_star_schema_has_declared_types(spark):
     tables = empty_star_schema(spark)
     assert tables["fact_sales"].schema["quantity"].dataType.simpleString() == "int"
     assert all(df.count() == 0 for df in tables.values())
+
+
+def test_second_load_rewrites_only_touched_months(spark, sf001, scratch_dir):
+    wh_root = f"{scratch_dir}/wh"
+    day2 = dt.date(2024, 5, 16)
+    daily_load.daily_etl_run(spark, sf001, BUSY_DAY, T1, f"{scratch_dir}/lake", wh_root, fail_on_check_failure=False)
+    wh = daily_load.Warehouse(spark, wh_root, sf001)
+    first_parts = wh.parts("fact_sales")
+    before = wh.read("fact_sales")
+    batches = daily_load.day_batches(spark, sf001, day2)
+    expected = _facts(merge.upsert(before.withColumn("quantity", F.col("quantity").cast("bigint")),
+                                   batches.facts, "transaction_id", T1 + dt.timedelta(days=1))
+                      .withColumn("quantity", F.col("quantity").cast("int")))
+    batches.release()
+    daily_load.daily_etl_run(spark, sf001, day2, T1 + dt.timedelta(days=1), f"{scratch_dir}/lake", wh_root,
+                             fail_on_check_failure=False)
+    second_parts = wh.parts("fact_sales")
+    reused = set(first_parts) & set(second_parts)
+    assert reused and len(reused) < len(second_parts)
+    assert _facts(wh.read("fact_sales")) == expected
