@@ -38,3 +38,14 @@ def test_bundle_runs_without_python(spark, sf001, capsys):
     plan = _plan(dashboard.dashboard_bundle(spark, sf001), capsys)
     assert "EvalPython" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_sales_join_broadcasts_small_catalogue(spark, sf001, capsys):
+    plan = _plan(feeds.enrich_sales(spark, sf001), capsys)
+    assert "BroadcastHashJoin" in plan and "EvalPython" not in plan
+
+
+def test_feed_days_reach_the_scan(spark, sf001, capsys):
+    import datetime as dt
+    plan = _plan(feeds.clean_transactions(spark, sf001, days=[dt.date(2024, 5, 15)]), capsys)
+    assert any("PushedFilters" in line and "feed_date" in line for line in plan.splitlines())
