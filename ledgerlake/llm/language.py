@@ -186,3 +186,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
         return lambda texts: list(zip(*map(model.predict, texts))) if texts else [[], [], []]
 
     return map_texts(docs, [doc_id, *keep], text, "lang_pred string, score double, accepted boolean", begin)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is accepted, with all their columns."""
+    names = docs.columns
+    found = map_texts(docs, names, text, "accepted boolean", lambda: lambda texts: [[model.predict(t)[2] for t in texts]])
+    found = found.toDF(*[str(i) for i in range(len(names) + 1)])  # whatever the columns are called
+    return found.where(F.col(str(len(names)))).drop(str(len(names))).toDF(*names)

@@ -200,3 +200,18 @@ def _apart(met: DataFrame, parts: DataFrame, docs: DataFrame, doc_id: str, text:
                   & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
                   & (F.least("x.most", "y.most") * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n")))
                   ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
+def keep_one_of_each_group(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id, and all its columns.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
+    groups = saved(near_duplicate_groups(docs, percent, doc_id, text).select(quoted(doc_id).alias("id"), "kept"), "groups")
+    gone = broadcast_if_small(saved(groups.where("not kept").select("id").distinct(), "groups"))
+    kept = docs.join(gone, quoted(doc_id) == F.col("id"), "left_anti")
+    repeated = saved(groups.where("kept and id is not null").groupBy("id").count().where("count > 1").select("id"), "groups")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, quoted(doc_id) == F.col("id"), "left_anti")
+    return once.unionByName(kept.join(repeated, quoted(doc_id) == F.col("id"), "left_semi").dropDuplicates([doc_id]))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language, near_duplicates, personal_data, pieces, secret_scan, token_counts
+from ledgerlake.llm import (decontamination, language, line_dedup, near_duplicates, personal_data, pieces, secret_scan, token_counts,
+                            toxicity, vector_search)
 from ledgerlake.llm.batches import quoted
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -84,3 +85,39 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
 def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document at a similarity of 0.85."""
     return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"), percent=85)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that stand on many sites, and how many were cut: the columns of documents, ``n_cut``."""
+    return line_dedup.remove_boilerplate(read(spark, tables_dir, "documents"), count="n_cut")
+
+
+def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three of four folds: ``doc_id, held_out, score, predicted``."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(fold("doc_id", 4) != 2))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out("doc_id", 4, 2), "score", "predicted")
+
+
+def nearest_vectors(vectors: DataFrame, scale: int = 64, every: int = 20, k: int = 20) -> DataFrame:
+    """For each vector whose id is divisible by ``every``, the ``k`` others with the greatest inner product.
+
+    Components are scaled and rounded down to whole numbers first, so that scores
+    are exact: ``query_id, rank, vec_id, score``.  Vectors that are null, or hold
+    a null, infinite or undefined component, take no part.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    usable = vectors.where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
+    whole = usable.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))).alias("v"))
+    found = vector_search.top_k(whole, f"id % {every} = 0", k)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def neighbours_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item: ``doc_id, item_id, n_words, n_matched, exact``."""
+    return decontamination.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")).drop("text_key")
