@@ -41,4 +41,5 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, returns: str,
                 made = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:n_kept], *made], names)
 
-    return docs.select(*[quoted(c) for c in keep], quoted(text).cast("string")).mapInArrow(run, schema)
+    read = docs.select(*[quoted(c) for c in keep], quoted(text).cast("string"))
+    return read.toDF(*map(str, range(n_kept + 1))).mapInArrow(run, schema)  # the text may be kept as well
