@@ -15,18 +15,21 @@ def bound_day(text) -> Column:
 
 
 def normalize_bound(value) -> dt.date | None:
-    """Python-side bound: keep only the calendar date of ``YYYY-MM-DD...`` text."""
+    """Python-side bound: keep only the calendar date of ``YYYY-MM-DD...`` text.
+
+    Text that does not begin with such a date is an error: ignoring it would
+    silently remove the filter.
+    """
     if value is None:
         return None
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    text = str(value)[:10]
     try:
-        return dt.date.fromisoformat(text)
+        return dt.datetime.strptime(str(value)[:10], "%Y-%m-%d").date()
     except ValueError:
-        return None
+        raise ValueError(f"not a date of the form YYYY-MM-DD: {value!r}") from None
 
 
 def snapshot_name(table_name: str, run_date: dt.date) -> str:

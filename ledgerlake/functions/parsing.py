@@ -21,14 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A plain decimal number with optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-#: Signed infinity, any case.
-INFINITY_PATTERN = r"^(?i)[+-]?(inf|infinity)$"
-#: Either of the two, with surrounding spaces allowed: one match per value.
-NUMBER_TEXT_PATTERN = r"^ *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)) *$"
+#: A plain decimal number with optional exponent, or infinity in any case, with
+#: surrounding spaces allowed.  ``\z`` is the very end; ``$`` would also allow a line break.
+NUMBER_TEXT_PATTERN = r"^ *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)) *\z"
 #: Date alone, or date and time with an optional 1-6 digit fraction.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 #: Texts that mean "missing" in a CSV catalogue file (the usual reader defaults).
 CSV_MISSING_TOKENS = [

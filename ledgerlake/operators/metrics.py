@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import normalize_bound
 
-#: Decimal type of a price and of a line amount: 15 integer and 12 fraction digits.
-PRICE_DECIMAL = "decimal(27,12)"
-QUANTITY_DECIMAL = "decimal(11,0)"
-#: Decimal used for an exact mean before it is rounded to double.
-MEAN_DECIMAL = "decimal(38,18)"
+#: Decimal types of a price, of its whole part and of a quantity.  Whole and
+#: fractional parts are summed apart, so both keep all their digits.
+PRICE_DECIMAL, WHOLE_DECIMAL, QUANTITY_DECIMAL = "decimal(38,18)", "decimal(20,0)", "decimal(17,0)"
+#: Decimal in which whole and fractional sums meet again, and the sums too large for it.
+TOTAL_DECIMAL, LARGE = "decimal(38,18)", 1e19
 
 
 def line_amount(price="price", quantity="quantity") -> Column:
@@ -34,48 +34,56 @@ def line_amount(price="price", quantity="quantity") -> Column:
     return p * q.cast("double")
 
 
-def line_amount_decimal(price="price", quantity="quantity") -> Column:
-    """Exact decimal line amount, null when the price has no finite decimal form."""
+def exact_sum_parts(price="price", quantity="quantity", prefix="_amt") -> list[Column]:
+    """Partial aggregates from which an exact total (and mean) is rebuilt.
+
+    ``inexact`` counts amounts without a decimal form: infinite ones, and prices
+    of 1e20 or quantities of 1e17 and more.
+    """
     p = F.col(price) if isinstance(price, str) else price
     q = F.col(quantity) if isinstance(quantity, str) else quantity
-    return p.try_cast(PRICE_DECIMAL) * q.try_cast(QUANTITY_DECIMAL)
-
-
-def exact_sum_parts(price="price", quantity="quantity", prefix="_amt") -> list[Column]:
-    """Partial aggregates from which an exact total (and mean) is rebuilt."""
-    dbl = line_amount(price, quantity)
-    dec = line_amount_decimal(price, quantity)
+    amount, exact, units = line_amount(p, q), p.try_cast(PRICE_DECIMAL), q.try_cast(QUANTITY_DECIMAL)
+    whole = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).cast(WHOLE_DECIMAL)
     return [
-        F.sum(dec).alias(f"{prefix}_dec"),
-        F.sum(dbl).alias(f"{prefix}_dbl"),
-        F.count(dbl).alias(f"{prefix}_n"),
-        F.count_if(dbl.isNotNull() & dec.isNull()).alias(f"{prefix}_inexact"),
+        F.try_sum(whole * units).alias(f"{prefix}_whole"),
+        F.try_sum((exact % F.lit(1)) * units).alias(f"{prefix}_part"),
+        F.sum(amount).alias(f"{prefix}_dbl"),
+        F.count(amount).alias(f"{prefix}_n"),
+        F.count_if(amount.isNotNull() & (exact.isNull() | units.isNull())).alias(f"{prefix}_inexact"),
     ]
 
 
 def merge_sum_parts(prefix="_amt") -> list[Column]:
     """Re-aggregate partial parts (for a second level of grouping)."""
-    return [F.sum(f"{prefix}_{k}").alias(f"{prefix}_{k}") for k in ("dec", "dbl", "n", "inexact")]
+    return [(F.try_sum if k in ("whole", "part") else F.sum)(f"{prefix}_{k}").alias(f"{prefix}_{k}") for k in SUM_PARTS]
+
+
+SUM_PARTS = ("whole", "part", "dbl", "n", "inexact")
+
+
+def _from_parts(prefix: str, divided_by: Column | None) -> Column:
+    """The total, or its ratio to a count, rounded to double once."""
+    whole, part, amount, n, inexact = (F.col(f"{prefix}_{k}") for k in SUM_PARTS)
+    ratio = lambda x: x if divided_by is None else x / divided_by
+    total = whole.try_cast(TOTAL_DECIMAL) + part.try_cast(TOTAL_DECIMAL)
+    return (F.when(n == 0, F.lit(None).cast("double"))
+            .when((inexact > 0) | whole.isNull() | part.isNull(), ratio(amount))
+            .when((F.abs(whole.cast("double")) >= LARGE) | (F.abs(part.cast("double")) >= LARGE), ratio(whole.cast("double") + part.cast("double")))
+            .otherwise(ratio(total).cast("double")))
 
 
 def exact_total(prefix="_amt") -> Column:
     """Exact sum rounded to double from the parts (null when no amount)."""
-    return F.when(F.col(f"{prefix}_n") == 0, F.lit(None).cast("double")) \
-        .when(F.col(f"{prefix}_inexact") > 0, F.col(f"{prefix}_dbl")) \
-        .otherwise(F.col(f"{prefix}_dec").cast("double"))
+    return _from_parts(prefix, None)
 
 
 def exact_mean(prefix="_amt") -> Column:
     """Exact mean rounded to double from the parts (null when no amount)."""
-    n = F.col(f"{prefix}_n")
-    dec_mean = F.col(f"{prefix}_dec").cast(MEAN_DECIMAL) / n.cast("decimal(20,0)")
-    return F.when(n == 0, F.lit(None).cast("double")) \
-        .when(F.col(f"{prefix}_inexact") > 0, F.col(f"{prefix}_dbl") / n) \
-        .otherwise(dec_mean.cast("double"))
+    return _from_parts(prefix, F.col(f"{prefix}_n").cast("decimal(20,0)"))
 
 
 def _drop_parts(df: DataFrame, prefix="_amt") -> DataFrame:
-    return df.drop(*[f"{prefix}_{k}" for k in ("dec", "dbl", "n", "inexact")])
+    return df.drop(*[f"{prefix}_{k}" for k in SUM_PARTS])
 
 
 # --- date range ------------------------------------------------------------------

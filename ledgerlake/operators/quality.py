@@ -9,6 +9,8 @@ Only the handful of check rows ever reach the driver, in
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ CHECK_COLUMNS = ["table_name", "column_name", "check_name", "observed", "thresho
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
 
 
+LOG = logging.getLogger(__name__)
+
+
 class CheckFailed(RuntimeError):
     """Raised when a check or constraint fails; carries the failed check rows."""
 
@@ -120,8 +125,11 @@ def foreign_key_violations(df: DataFrame, column: str, known: DataFrame) -> Data
 
 
 def raise_if_failed(checks: DataFrame, what: str = "checks") -> list:
-    """Collect the (few) check rows and raise :class:`CheckFailed` if any failed."""
+    """Collect and log all of the (few) check rows, then raise :class:`CheckFailed` if any failed."""
     rows = checks.collect()
+    for r in rows:
+        LOG.log(logging.INFO if r["passed"] else logging.ERROR, "%s: %s.%s %s: %s, %s", what, r["table_name"], r["column_name"],
+                r["check_name"], r["observed"], "passed" if r["passed"] else "failed")
     failed = [r for r in rows if not r["passed"]]
     if failed:
         names = ", ".join(f"{r['table_name']}.{r['column_name']}:{r['check_name']}={r['observed']}" for r in failed)

@@ -96,13 +96,12 @@ def report_export(spark: SparkSession, tables_dir: str, start=None, end=None,
     return rows.orderBy("section_no", F.coalesce("_order", F.lit(0.0)), "label").drop("_order")
 
 
-#: Default caller SQL: units per day, with an optional date range clause.
+#: Example of a caller's SQL: how many sales each category has, and the largest of them.
 DEFAULT_SQL = """
-SELECT DATE(f.timestamp) AS date, SUM(f.quantity) AS total_quantity
-FROM wh_fact_sales f
+SELECT p.category, COUNT(*) AS n_sales, MAX(f.quantity) AS most_units
+FROM fact_sales AS f JOIN dim_products AS p ON p.product_id = f.product_id
 WHERE {date_range}
-GROUP BY DATE(f.timestamp)
-ORDER BY date"""
+GROUP BY p.category"""
 
 
 def sql_query(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SQL, start=None, end=None) -> DataFrame:

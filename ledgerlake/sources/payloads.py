@@ -14,6 +14,7 @@ from __future__ import annotations
 import sys
 
 import json
+import re
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -41,14 +42,63 @@ def _reject_constant(name):
     raise ValueError(f"{name} is not JSON")
 
 
+#: Strings and brackets of a JSON text, and halves of surrogate pairs, which no UTF-8 text can hold.
+_STRINGS_AND_BRACKETS = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.DOTALL)
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _load(text):
+    return json.loads(text, parse_float=str, parse_int=str, parse_constant=_reject_constant)
+
+
+def _flattened(text):
+    """The same JSON with each container inside a field replaced by a string of its compact text.
+
+    Containers are checked one level at a time as they close, so nesting of any
+    depth needs no recursion.
+    """
+    open_, done = [], 0  # open_: where each open container begins, and its text so far
+    top = []
+    for m in _STRINGS_AND_BRACKETS.finditer(text):
+        parts = open_[-1][1] if open_ else top
+        token = m.group()
+        if token[0] == '"':
+            continue
+        if token in "[{":
+            parts.append(text[done:m.start()])
+            open_.append((m.start(), []))
+            done = m.start()
+            continue
+        if not open_:
+            raise ValueError("unbalanced brackets")
+        start, parts = open_.pop()
+        parts.append(text[done:m.end()])
+        done, own = m.end(), "".join(parts)
+        if len(open_) >= 2:
+            _load(own)
+            own = "0" if len(open_) > 2 else json.dumps(_compact(text[start:m.end()]))
+        (open_[-1][1] if open_ else top).append(own)
+    if open_:
+        raise ValueError("unbalanced brackets")
+    return "".join(top) + text[done:]
+
+
+def _compact(text):
+    """JSON text without the white space between its tokens."""
+    pieces, at = [], 0
+    for m in re.finditer(r'"(?:[^"\\]|\\.)*"', text, re.DOTALL):
+        pieces += ["".join(text[at:m.start()].split()), m.group()]
+        at = m.end()
+    return "".join(pieces) + "".join(text[at:].split())
+
+
 def _field_text(value):
     if value is None:
         return None
     if isinstance(value, bool):
         return "true" if value else "false"
-    if isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def split_payload(text):
@@ -56,8 +106,11 @@ def split_payload(text):
     if text is None:
         return STATUS_NOT_JSON, []
     try:
-        value = json.loads(text, parse_float=str, parse_int=str, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        try:
+            value = _load(text)
+        except RecursionError:
+            value = _load(_flattened(text))
+    except ValueError:
         return STATUS_NOT_JSON, []
     if not isinstance(value, list):
         return STATUS_NOT_ARRAY, []
@@ -74,9 +127,13 @@ def _parse_payloads(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"status": [p[0] for p in parsed], "elements": [p[1] for p in parsed]})
 
 
+#: Marked so that the optimizer keeps one evaluation per upload instead of copying the call.
+_parse_once = _parse_payloads.asNondeterministic()
+
+
 def parse_payload(payload: Column) -> Column:
     """Struct ``(status, elements)`` for a payload column."""
-    return _parse_payloads(payload)
+    return _parse_once(payload)
 
 
 def with_parsed(uploads: DataFrame) -> DataFrame:

@@ -36,16 +36,20 @@ from ledgerlake.schemas import TRANSACTION_COLUMNS, TRANSACTION_FEED
 from ledgerlake.sources import fs
 from ledgerlake.sources.tables import read_table
 
+#: Input of one micro-batch; a larger file is one by itself.
+BATCH_BYTES = 8 << 30
 VALUE_COLUMNS = ["feed_day", "customer_id", "product_id", "quantity", "price", "ts_text"]
 LATEST_SCHEMA = ("transaction_id string, feed_day string, customer_id string, product_id string, "
                  "quantity bigint, price double, ts_text string")
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, name: str = "transaction_feed") -> DataFrame:
-    """The feed read as a file stream: files named ``<name>*.parquet``, one per micro-batch."""
-    return (spark.readStream.schema(TRANSACTION_FEED)
-            .option("pathGlobFilter", f"{name}*.parquet").option("maxFilesPerTrigger", 1)
-            .parquet(tables_dir))
+def feed_stream(spark: SparkSession, tables_dir: str, name: str = "transaction_feed", batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The feed read as a file stream, about ``batch_bytes`` per micro-batch.
+
+    The table is every ``<name>*.parquet`` in the folder, each a file or a folder of part files.
+    """
+    return (spark.readStream.schema(TRANSACTION_FEED).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def clean_stream(stream: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ INGEST_SCHEMA = ("payload_id bigint, channel string, feed_date date, transaction
                  "product_id string, quantity bigint, price double, timestamp timestamp_ntz")
 
 
-def payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (spark.readStream.schema(TRANSACTION_PAYLOADS)
-            .option("pathGlobFilter", "transaction_payloads.parquet").option("maxFilesPerTrigger", 1)
-            .parquet(tables_dir))
+def payload_stream(spark: SparkSession, tables_dir: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """The uploads read as a file stream: every ``transaction_payloads*.parquet``, a file or a folder of part files."""
+    return (spark.readStream.schema(TRANSACTION_PAYLOADS).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(f"{tables_dir.rstrip('/')}/transaction_payloads*.parquet"))
 
 
 def run_payload_stream(spark: SparkSession, tables_dir: str, root: str) -> str:

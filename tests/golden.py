@@ -1,8 +1,7 @@
-"""The small retail sample used by several tests, built as DataFrames.
+"""A small garden shop used by several tests, built as DataFrames.
 
-Six catalogue rows (a negative price, a missing name, a text price and two
-versions of one product) and five sales repeated four times.  Names, IDs
-and values are made up for the tests.
+Its catalogue has one row twice and three rows that cleaning drops (no name, a
+negative price, a price in words).  All rows are made up for the tests.
 """
 
 import datetime as dt
@@ -12,20 +11,20 @@ from ledgerlake.schemas import CATALOG_FEED, TRANSACTION_FEED
 FEED_DAY = dt.date(2024, 8, 3)
 
 CATALOG_ROWS = [
-    ("P001", "Product 1", "Category A", "-100.0"),
-    ("P002", "Product 2", "Category B", "200.0"),
-    ("P003", "Product 3", "Category A", "150.0"),
-    ("P004", "", "Category C", "300.0"),
-    ("P005", "Product 5", "Category C", "invalid_price"),
-    ("P001", "Product 1", "Category A", "100.0"),
+    ("G10", "Rake", "Tools", "12.50"),
+    ("G11", "Hose", "Water", " 8 "),
+    ("G12", None, "Seeds", "1.10"),
+    ("G11", "Hose", "Water", "8.00"),
+    ("G13", "Spade", "Tools", "-3"),
+    ("G14", "Thyme", "Seeds", "two"),
+    ("G15", "Basil", "Seeds", "2.25"),
 ]
 
 SALES = [
-    ("t1", "C001", "P003", "6", "150.0", "2024-02-04T13:06:35"),
-    ("t2", "C003", "P001", "10", "100.0", "2024-06-22T11:42:33"),
-    ("t3", "C001", "P001", "5", "100.0", "2024-03-12T16:16:16"),
-    ("t4", "C002", "P002", "3", "200.0", "2024-03-29T04:01:02"),
-    ("t5", "C003", "P002", "1", "200.0", "2024-02-10T09:54:36"),
+    ("s1", "K7", "G10", "2", "12.5", "2024-05-01T09:30:00"),
+    ("s2", "K8", "G11", "1", "8.0", "2024-05-01T17:00:00"),
+    ("s3", "K7", "G15", "4", "2.25", "2024-05-03T08:15:00"),
+    ("s4", "K9", "G11", "3", "7.5", "2024-05-20T12:00:00"),
 ]
 
 

@@ -17,7 +17,7 @@ def _one(spark, expr, text):
 
 @pytest.mark.parametrize("text,expected", [
     (" 5.5 ", 5.5), ("1e3", 1000.0), ("$9.99", None), ("1,299.00", None), ("NaN", None), ("1d", None),
-    ("", None), ("inf", math.inf), ("-Infinity", -math.inf), ("+.5", 0.5), ("5.", 5.0), (".", None),
+    ("", None), ("5\n", None), ("inf\n", None), ("inf", math.inf), ("-Infinity", -math.inf), ("+.5", 0.5), ("5.", 5.0), (".", None),
     ("19.999", 19.999), ("-100.0", -100.0), ("2f", None), ("1e", None), ("0x10", None), (None, None),
 ])
 def test_parse_number(spark, text, expected):
@@ -38,7 +38,7 @@ def test_parse_quantity(spark, text, quantity, ok):
 @pytest.mark.parametrize("text,expected", [
     ("2024-02-04T13:06:35", dt.datetime(2024, 2, 4, 13, 6, 35)),
     ("2024-02-04 13:06:35.25", dt.datetime(2024, 2, 4, 13, 6, 35, 250000)),
-    ("2024-02-04", dt.datetime(2024, 2, 4)),
+    ("2024-02-04", dt.datetime(2024, 2, 4)), ("2024-02-04\n", None),
     ("2024-02-30T00:00:00", None), ("2024-02-04T13:06:35+07:00", None), ("2024-02-04T13:06:35Z", None),
     ("05/06/2024", None), ("1717000000", None), (" 2024-02-04", None), ("2024-02-04T24:00:00", None),
     ("2024-02-04T13:06:35.1234567", None),
@@ -49,7 +49,7 @@ def test_parse_timestamp(spark, text, expected):
 
 def test_golden_catalogue(spark):
     out = ops.clean_products(golden.catalog(spark)).collect()
-    assert sorted((r.product_id, r.price) for r in out) == [("P001", 100.0), ("P002", 200.0), ("P003", 150.0)]
+    assert sorted((r.product_id, r.price) for r in out) == [("G10", 12.5), ("G11", 8.0), ("G15", 2.25)]
 
 
 def test_catalogue_tokens_and_repeats(spark):
@@ -63,8 +63,8 @@ def test_catalogue_tokens_and_repeats(spark):
 
 def test_golden_transactions(spark):
     out = ops.clean_transactions(golden.feed(spark)).collect()
-    assert sorted(r.transaction_id for r in out) == ["t1", "t2", "t3", "t4", "t5"]
-    assert {r.transaction_id: r.quantity for r in out}["t2"] == 10
+    assert sorted(r.transaction_id for r in out) == ["s1", "s2", "s3", "s4"]
+    assert {r.transaction_id: r.quantity for r in out}["s3"] == 4
 
 
 def test_transaction_rules_order(spark):
@@ -91,5 +91,5 @@ def test_dedup_feed_rows_counts_copies(spark):
             ("t9", None, None, None, None, None, d1), ("t9", None, None, None, None, None, d1)]
     from ledgerlake.schemas import TRANSACTION_FEED
     out = {r.transaction_id: r for r in ops.dedup_feed_rows(spark.createDataFrame(rows, TRANSACTION_FEED)).collect()}
-    assert (out["t1"].first_feed_date, out["t1"].last_feed_date, out["t1"].copies) == (d1, d2, 3)
+    assert (out["s1"].first_feed_date, out["s1"].last_feed_date, out["s1"].copies) == (d1, d2, 3)
     assert out["t9"].copies == 2

@@ -19,15 +19,15 @@ def test_empty_tables_fail_only_quantity_minimum(spark):
 
 
 def test_dropped_product_keeps_customer_and_price_paid_counts(spark):
-    # C009's only sale is of P004, which cleaning drops (empty name); P002 sells at 180.0.
-    sales = [("t1", "C009", "P004", "1", "300.0", "2024-02-01T00:00:00"),
-             ("t2", "C001", "P002", "2", "180.0", "2024-02-02T00:00:00")]
+    # K5's only sale is of G12, which cleaning drops (no name); G11 sells below its list price.
+    sales = [("t1", "K5", "G12", "1", "1.1", "2024-02-01T00:00:00"),
+             ("t2", "K7", "G11", "2", "6.5", "2024-02-02T00:00:00")]
     tx = ops.clean_transactions(golden.feed(spark, sales), by_day=True)
     joined = join_ops.enrich_sales(tx, ops.clean_products(golden.catalog(spark), by_file=True), [golden.FEED_DAY])
     assert [r.transaction_id for r in joined.collect()] == ["t2"]
-    assert {r.customer_id for r in ops.customer_dimension(tx.drop("feed_date")).collect()} == {"C009", "C001"}
+    assert {r.customer_id for r in ops.customer_dimension(tx.drop("feed_date")).collect()} == {"K5", "K7"}
     agg = joined.groupBy("category").agg(*metrics.exact_sum_parts())
-    assert agg.select(metrics.exact_total().alias("r")).first().r == 360.0
+    assert agg.select(metrics.exact_total().alias("r")).first().r == 13.0
 
 
 def test_catalogue_in_force_picks_latest_file_not_after_day(spark):

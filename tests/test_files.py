@@ -9,42 +9,35 @@ from ledgerlake.sources import files
 
 
 def test_catalogue_csv_with_brackets_and_tokens(spark, scratch_dir):
-    # A made-up catalogue file; the name has glob characters on purpose.
-    path = os.path.join(scratch_dir, "product_catalog[1].csv")
+    # A made-up price list; the name has glob characters on purpose.
+    path = os.path.join(scratch_dir, "prices [may]*.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write('product_id,product_name,category,price\n'
-                'P001,Product 1,Category A,-100.0\n'
-                'P002,Product 2,Category B,200.0\n'
-                'P003,"Mug, large ""blue""",Category A,150.0\n'
-                'P004,,Category C,300.0\n'
-                'P005,Product 5,Category C,invalid_price\n'
-                '007,Product 7,NA,5\n'
-                'P001,Product 1,Category A,100.0\n')
-    day = dt.date(2024, 8, 3)
+                '0042,"Lamp, ""Luna""",Light,39.90\n'
+                'D-1,Door mat,NA,7\n'
+                'D-2,N/A,Textiles,11.5\n'
+                'E-9,Vase,Glass,on request\n'
+                'E-8,Bowl,Glass,0\n')
+    day = dt.date(2024, 5, 1)
     rows = files.read_catalogue_csv(spark, path, day)
     got = {r.product_id: r for r in rows.collect()}
-    assert got["P003"].product_name == 'Mug, large "blue"'
-    assert got["P004"].product_name is None and got["007"].category is None
+    assert got["0042"].product_name == 'Lamp, "Luna"'
+    assert got["D-1"].category is None and got["D-2"].product_name is None
     assert all(r.feed_date == day for r in got.values())
-    clean = sorted((r.product_id, r.price) for r in ops.clean_products(rows).collect())
-    assert clean == [("P001", 100.0), ("P002", 200.0), ("P003", 150.0)]
+    assert sorted((r.product_id, r.price) for r in ops.clean_products(rows).collect()) == [("0042", 39.9), ("E-8", 0.0)]
 
 
 def test_transactions_json_array(spark, scratch_dir):
-    # Made-up transactions file: one JSON array, numbers as JSON numbers.
-    path = os.path.join(scratch_dir, "customer_transactions[3].json")
-    records = [{"transaction_id": "t1", "customer_id": "C001", "product_id": "007", "quantity": 6,
-                "price": 150.0, "timestamp": "2024-02-04T13:06:35"},
-               {"transaction_id": "t2", "customer_id": "C003", "product_id": "P001", "quantity": "2.7",
-                "price": "1.50", "timestamp": "2024-06-22 11:42:33"}]
+    # Made-up sales: one JSON array, numbers both as JSON numbers and as text.
+    path = os.path.join(scratch_dir, "sales {may}.json")
+    records = [{"transaction_id": "a", "customer_id": "K1", "product_id": "0042", "quantity": 2, "price": 39.9, "timestamp": "2024-05-01T10:00:00"},
+               {"transaction_id": "b", "customer_id": "K2", "product_id": "E-8", "quantity": "1.9", "price": "0.50", "timestamp": "2024-05-02"}]
     with open(path, "w", encoding="utf-8") as f:
         json.dump(records * 2, f, indent=2)
-    rows = files.read_transactions_json(spark, path, dt.date(2024, 8, 3))
-    assert rows.count() == 4
-    first = [r for r in rows.collect() if r.transaction_id == "t1"][0]
-    assert (first.product_id, first.quantity) == ("007", "6")
-    clean = {r.transaction_id: r for r in ops.clean_transactions(rows).collect()}
-    assert (clean["t2"].quantity, clean["t2"].price) == (2, 1.5)
+    rows = files.read_transactions_json(spark, path, dt.date(2024, 5, 2))
+    assert sorted((r.transaction_id, r.product_id, r.quantity) for r in rows.collect()) == [("a", "0042", "2")] * 2 + [("b", "E-8", "1.9")] * 2
+    clean = {r.transaction_id: (r.quantity, r.price) for r in ops.clean_transactions(rows).collect()}
+    assert clean == {"a": (2, 39.9), "b": (1, 0.5)}
 
 
 def test_result_csv_round_trip(spark, scratch_dir):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -17,10 +18,9 @@ T0 = dt.datetime(2023, 1, 1)
 
 
 def _warehouse(spark, sales=golden.SALES, products=None):
-    products = products or [("P001", "Product 1", "Category A", 100.0), ("P002", "Product 2", "Category B", 200.0),
-                            ("P003", "Product 3", "Category A", 150.0)]
+    products = products or [("G10", "Rake", "Tools", 12.5), ("G11", "Hose", "Water", 8.0), ("G15", "Basil", "Seeds", 2.25)]
     dim_p = spark.createDataFrame([(*p, T0, T0, None) for p in products], DIM_PRODUCTS)
-    dim_c = spark.createDataFrame([(c, None, None, T0, T0, None) for c in ("C001", "C002", "C003")], DIM_CUSTOMERS)
+    dim_c = spark.createDataFrame([(c, None, None, T0, T0, None) for c in ("K7", "K8", "K9", "C001")], DIM_CUSTOMERS)
     fact = spark.createDataFrame([(t, c, p, int(q), float(pr), dt.datetime.fromisoformat(ts), T0, T0, None)
                                   for t, c, p, q, pr, ts in sales], FACT_SALES)
     return dim_p, dim_c, fact
@@ -29,15 +29,15 @@ def _warehouse(spark, sales=golden.SALES, products=None):
 def test_golden_dashboard(spark):
     dim_p, dim_c, fact = _warehouse(spark)
     top = [tuple(r) for r in metrics.top_products(fact, dim_p).collect()]
-    assert top == [("Product 1", 15, 1), ("Product 3", 6, 2), ("Product 2", 4, 3)]
+    assert top == [("Basil", 4, 1), ("Hose", 4, 2), ("Rake", 2, 3)]
     aov = {r.customer_id: r.avg_order_value for r in metrics.avg_order_value(fact, dim_c).collect()}
-    assert aov == {"C001": 700.0, "C002": 600.0, "C003": 600.0}
-    rev = {r.category: r.total_revenue for r in metrics.revenue_by_category(fact, dim_p).collect()}
-    assert rev == {"Category A": 2400.0, "Category B": 800.0}
+    assert aov == {"K7": 17.0, "K8": 8.0, "K9": 22.5}
+    revenue = metrics.revenue_by_category(fact, dim_p)
+    assert dict(map(tuple, revenue.collect())) == {"Tools": 25.0, "Water": 30.5, "Seeds": 9.0}
     daily = [(r.date.isoformat(), r.total_quantity) for r in metrics.daily_sales_quantity(fact).collect()]
-    assert daily == [("2024-02-04", 6), ("2024-02-10", 1), ("2024-03-12", 5), ("2024-03-29", 3), ("2024-06-22", 10)]
-    share = {r.category: r.share for r in metrics.revenue_share(metrics.revenue_by_category(fact, dim_p)).collect()}
-    assert share == {"Category A": 0.75, "Category B": 0.25}
+    assert daily == [("2024-05-01", 3), ("2024-05-03", 4), ("2024-05-20", 3)]
+    share = {r.category: r.share for r in metrics.revenue_share(revenue).collect()}
+    assert share == pytest.approx({"Tools": 25 / 64.5, "Water": 30.5 / 64.5, "Seeds": 9 / 64.5})
 
 
 def test_golden_minimum_slice(spark):
@@ -45,14 +45,14 @@ def test_golden_minimum_slice(spark):
     sales = join_ops.enrich_sales(tx, ops.clean_products(golden.catalog(spark), by_file=True), [golden.FEED_DAY])
     agg = sales.groupBy("category").agg(*metrics.exact_sum_parts())
     rev = {r.category: r.total_revenue for r in agg.select("category", metrics.exact_total().alias("total_revenue")).collect()}
-    assert rev == {"Category A": 2400.0, "Category B": 800.0}
+    assert rev == {"Tools": 25.0, "Water": 30.5, "Seeds": 9.0}
 
 
 @pytest.mark.parametrize("start,end,whole,expected", [
-    ("2024-02-04", "2024-03-12", False, {"t1", "t5"}),
-    ("2024-02-04", "2024-03-12", True, {"t1", "t3", "t5"}),
-    ("2024-02-04", None, False, {"t1", "t2", "t3", "t4", "t5"}),
-    ("2024-03-12T10:00:00", "2024-02-04", False, set()),
+    ("2024-05-01", "2024-05-03", False, {"s1", "s2"}),
+    ("2024-05-01", "2024-05-03", True, {"s1", "s2", "s3"}),
+    ("2024-05-01", None, False, {"s1", "s2", "s3", "s4"}),
+    ("2024-05-20T10:00:00", "2024-05-01", False, set()),
 ])
 def test_date_range_rules(spark, start, end, whole, expected):
     _, _, fact = _warehouse(spark)
@@ -61,18 +61,36 @@ def test_date_range_rules(spark, start, end, whole, expected):
 
 
 def test_range_keeps_sale_at_end_midnight(spark):
-    sales = [("m", "C001", "P001", "1", "1.0", "2024-03-12T00:00:00"), ("n", "C001", "P001", "1", "1.0", "2024-03-12T00:00:01")]
+    sales = [("m", "K7", "G10", "1", "1.0", "2024-03-12T00:00:00"), ("n", "K7", "G10", "1", "1.0", "2024-03-12T00:00:01")]
     _, _, fact = _warehouse(spark, sales)
     assert {r.transaction_id for r in metrics.date_range_filter(fact, "2024-03-01", "2024-03-12").collect()} == {"m"}
 
 
 def test_exact_money(spark):
-    sales = [(f"x{i}", "C001", "P001", "1", "0.1", "2024-01-01T00:00:00") for i in range(10)]
+    sales = [(f"x{i}", "K7", "G10", "1", "0.1", "2024-01-01T00:00:00") for i in range(10)]
     dim_p, dim_c, fact = _warehouse(spark, sales)
     assert metrics.revenue_by_category(fact, dim_p).first().total_revenue == 1.0
     assert metrics.avg_order_value(fact, dim_c).first().avg_order_value == 0.1
 
 
+@pytest.mark.parametrize("lines", [
+    [("0.1234567890123", 1)], [("0.0000000000001", 1)] * 3, [("1000000000000000.5", 1), ("0.01", 3), ("0.02", 1)],
+    [("50000000000000000000", 3), ("1.5", 1)], [("12345678901234567", 2_000_000_000), ("0.1", 7)],
+])
+def test_totals_and_means_are_exact_at_every_size(spark, lines):
+    total = sum(Decimal(repr(float(p))) * q for p, q in lines)
+    sales = [(f"x{i}", "K7", "G10", str(q), p, "2024-01-01T00:00:00") for i, (p, q) in enumerate(lines)]
+    dim_p, dim_c, fact = _warehouse(spark, sales)
+    assert metrics.revenue_by_category(fact, dim_p).first().total_revenue == float(total)
+    assert metrics.avg_order_value(fact, dim_c).first().avg_order_value == pytest.approx(float(total / len(lines)), rel=1e-15)
+
+
+def test_unreadable_bound_is_an_error(spark):
+    _, _, fact = _warehouse(spark)
+    with pytest.raises(ValueError, match="08/03/2024"):
+        metrics.date_range_filter(fact, "08/03/2024", "2024-08-04")
+
+
 def test_ties_and_shared_names(spark):
     products = [(f"P{i:03d}", f"name{i:02d}", "c", 1.0) for i in range(12)] + [("P900", "name00", "c", 1.0)]
     sales = [(f"s{i}", "C001", f"P{i:03d}", "5", "1.0", "2024-01-01T00:00:00") for i in range(12)]

@@ -53,3 +53,26 @@ def test_stream_ingest_equals_batch(spark, sf001, scratch_dir):
     again = sorted(tuple(r) for r in payload_stream.payload_ingest_stream(spark, sf001, scratch_dir).collect())
     assert batch == streamed == again
     assert len(batch) > 0
+
+
+def test_deep_nesting_and_lone_surrogates():
+    # Made-up uploads: an extra field nested beyond any recursion limit, and half of a surrogate pair.
+    deep = '{"a": [' * 50_000 + '1' + ']}' * 50_000
+    status, rows = split_payload('[{"customer_id": "K1", "extra": %s, "price": [1, {"x": "a b"}]}]' % deep)
+    assert status == "ok" and (rows[0]["customer_id"], rows[0]["price"]) == ("K1", '[1,{"x":"a b"}]')
+    assert split_payload('[{"extra": %s}]' % deep.replace("1", "1,"))[0] == "not_json"
+    assert split_payload('[{"extra": %s]' % deep)[0] == "not_json"
+    assert split_payload('[{"customer_id": "x\\ud800y", "product_id": "\\ud83d\\ude00"}]')[1][0]["customer_id"] == "x\ufffdy"
+
+
+def test_streams_read_tables_of_part_files(spark, sf001, scratch_dir):
+    import os
+
+    from ledgerlake.sources.tables import read_table
+    from ledgerlake.streaming import fact_stream
+    for name in ("transaction_payloads", "transaction_feed", "wh_fact_sales"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(scratch_dir, "tables", f"{name}.parquet"))
+    for k, query in enumerate((payload_stream.payload_ingest_stream, fact_stream.streaming_fact_ingest, fact_stream.streaming_daily_quantity)):
+        one, parts = (sorted(map(str, query(spark, d, os.path.join(scratch_dir, f"{k}{i}")).collect()))
+                      for i, d in enumerate((sf001, os.path.join(scratch_dir, "tables"))))
+        assert one == parts and one

@@ -20,9 +20,10 @@ def test_report_export_file(spark, sf001, scratch_dir):
 
 
 def test_sql_query_binds_dates_only_when_both_given(spark, sf001):
-    all_days = reports.sql_query(spark, sf001).count()
-    one_bound = reports.sql_query(spark, sf001, start="2024-01-01").count()
-    ranged = reports.sql_query(spark, sf001, start="2023-03-01", end="2023-03-31").collect()
-    assert all_days == one_bound
-    assert 0 < len(ranged) < all_days
-    assert all(r.date.month == 3 for r in ranged)
+    query = "SELECT DISTINCT MONTH(f.timestamp) AS month FROM fact_sales f WHERE {date_range}"
+    months = lambda **bounds: {r.month for r in reports.sql_query(spark, sf001, query, **bounds).collect()}
+    assert months() == months(start="2023-03-01") > {3}
+    assert months(start="2023-03-01", end="2023-03-31") == {3}
+    every, ranged = ({r.category: r.n_sales for r in reports.sql_query(spark, sf001, **bounds).collect()}
+                     for bounds in ({}, {"start": "2023-03-01", "end": "2023-03-31"}))
+    assert ranged and all(n < every[c] for c, n in ranged.items())
