@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.warehouse import SEED_NAMES, Warehouse
 
 
 def as_date(value) -> dt.date | None:
@@ -39,6 +40,14 @@ def feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "catalog_feed"), read_table(spark, tables_dir, "transaction_feed")
 
 
-def warehouse(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (read_table(spark, tables_dir, "wh_products"), read_table(spark, tables_dir, "wh_customers"),
-            read_table(spark, tables_dir, "wh_fact_sales"))
+def stored(spark: SparkSession, tables_dir: str, name: str, warehouse_root: str | None = None) -> DataFrame:
+    """A stored warehouse table (``wh_products``, ...), or what loads have committed for it under ``warehouse_root``."""
+    if warehouse_root is None:
+        return read_table(spark, tables_dir, name)
+    table = next(t for t, seed in SEED_NAMES.items() if seed == name)
+    return Warehouse(spark, warehouse_root, tables_dir).read(table)
+
+
+def warehouse(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Products, customers and facts, as in :func:`stored`."""
+    return tuple(stored(spark, tables_dir, name, warehouse_root) for name in SEED_NAMES.values())

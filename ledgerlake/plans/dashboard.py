@@ -16,89 +16,105 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import bound_day
+from ledgerlake.config import fresh_folder
 from ledgerlake.operators import enrich as join_ops
 from ledgerlake.operators import metrics
 from ledgerlake.operators import quality
-from ledgerlake.plans.common import warehouse
+from ledgerlake.plans import backfill, feeds
+from ledgerlake.plans.common import stored, warehouse
+from ledgerlake.schemas import WAREHOUSE_SCHEMAS
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.warehouse import Warehouse, new_version
 
 
-def _facts(spark, tables_dir, start=None, end=None, whole_end_day=False) -> DataFrame:
-    fact = read_table(spark, tables_dir, "wh_fact_sales")
+def _facts(spark, tables_dir, start=None, end=None, whole_end_day=False,
+           warehouse_root=None) -> DataFrame:
+    fact = stored(spark, tables_dir, "wh_fact_sales", warehouse_root)
     return metrics.date_range_filter(fact, start, end, whole_end_day)
 
 
 def date_range_filter(spark: SparkSession, tables_dir: str, start=None, end=None,
-                      whole_end_day: bool = False) -> DataFrame:
+                      whole_end_day: bool = False,
+                      warehouse_root: str | None = None) -> DataFrame:
     """The six fact data columns of the facts inside the requested range."""
-    return _facts(spark, tables_dir, start, end, whole_end_day).select(
+    return _facts(spark, tables_dir, start, end, whole_end_day, warehouse_root).select(
         "transaction_id", "customer_id", "product_id", "quantity", "price", "timestamp")
 
 
-def sales_with_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_with_products(spark: SparkSession, tables_dir: str,
+                        warehouse_root: str | None = None) -> DataFrame:
     """Stored facts with the current product name and category."""
-    products, _, fact = warehouse(spark, tables_dir)
+    products, _, fact = warehouse(spark, tables_dir, warehouse_root)
     return join_ops.sales_with_products(fact, products)
 
 
-def sales_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_with_customers(spark: SparkSession, tables_dir: str,
+                         warehouse_root: str | None = None) -> DataFrame:
     """Stored facts whose customer is known."""
-    _, customers, fact = warehouse(spark, tables_dir)
+    _, customers, fact = warehouse(spark, tables_dir, warehouse_root)
     return join_ops.sales_with_customers(fact, customers)
 
 
-def top_products(spark: SparkSession, tables_dir: str, start=None, end=None, k: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, tables_dir: str, start=None, end=None, k: int = 10,
+                 warehouse_root: str | None = None) -> DataFrame:
     """The ten best-selling product names by units, ranked."""
-    products = read_table(spark, tables_dir, "wh_products")
-    return metrics.top_products(_facts(spark, tables_dir, start, end), products, k)
+    products = stored(spark, tables_dir, "wh_products", warehouse_root)
+    return metrics.top_products(_facts(spark, tables_dir, start, end, warehouse_root=warehouse_root), products, k)
 
 
-def avg_order_value(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def avg_order_value(spark: SparkSession, tables_dir: str, start=None, end=None,
+                    warehouse_root: str | None = None) -> DataFrame:
     """Mean sale-line value per known customer."""
-    customers = read_table(spark, tables_dir, "wh_customers")
-    return metrics.avg_order_value(_facts(spark, tables_dir, start, end), customers)
+    customers = stored(spark, tables_dir, "wh_customers", warehouse_root)
+    return metrics.avg_order_value(_facts(spark, tables_dir, start, end, warehouse_root=warehouse_root), customers)
 
 
-def revenue_by_category(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def revenue_by_category(spark: SparkSession, tables_dir: str, start=None, end=None,
+                        warehouse_root: str | None = None) -> DataFrame:
     """Revenue per category at the prices paid."""
-    products = read_table(spark, tables_dir, "wh_products")
-    return metrics.revenue_by_category(_facts(spark, tables_dir, start, end), products)
+    products = stored(spark, tables_dir, "wh_products", warehouse_root)
+    return metrics.revenue_by_category(_facts(spark, tables_dir, start, end, warehouse_root=warehouse_root), products)
 
 
-def daily_sales_quantity(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def daily_sales_quantity(spark: SparkSession, tables_dir: str, start=None, end=None,
+                         warehouse_root: str | None = None) -> DataFrame:
     """Units per calendar day, in date order."""
-    return metrics.daily_sales_quantity(_facts(spark, tables_dir, start, end))
+    return metrics.daily_sales_quantity(_facts(spark, tables_dir, start, end, warehouse_root=warehouse_root))
 
 
-def revenue_share(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def revenue_share(spark: SparkSession, tables_dir: str, start=None, end=None,
+                  warehouse_root: str | None = None) -> DataFrame:
     """Each category's share of all revenue."""
-    return metrics.revenue_share(revenue_by_category(spark, tables_dir, start, end))
+    return metrics.revenue_share(revenue_by_category(spark, tables_dir, start, end, warehouse_root=warehouse_root))
 
 
-def order_value_distribution(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+def order_value_distribution(spark: SparkSession, tables_dir: str, start=None, end=None,
+                             warehouse_root: str | None = None) -> DataFrame:
     """Quartiles, whiskers and outliers of the per-customer average order value."""
-    return metrics.order_value_distribution(avg_order_value(spark, tables_dir, start, end))
+    return metrics.order_value_distribution(avg_order_value(spark, tables_dir, start, end, warehouse_root=warehouse_root))
 
 
-def approx_order_value_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_order_value_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000,
+                                 warehouse_root: str | None = None) -> DataFrame:
     """Approximate quartiles of the per-customer average order value (one sketch pass)."""
-    return metrics.approx_quartiles(avg_order_value(spark, tables_dir), accuracy=accuracy)
+    return metrics.approx_quartiles(avg_order_value(spark, tables_dir, warehouse_root=warehouse_root), accuracy=accuracy)
 
 
-def dashboard_results(spark: SparkSession, tables_dir: str, start=None, end=None) -> dict[str, DataFrame]:
+def dashboard_results(spark: SparkSession, tables_dir: str, start=None, end=None,
+                      warehouse_root: str | None = None) -> dict[str, DataFrame]:
     """The four dashboard results (and the two chart figures) for one date range, by name."""
     return {
-        "top_products": top_products(spark, tables_dir, start, end),
-        "avg_order_value": avg_order_value(spark, tables_dir, start, end),
-        "revenue_by_category": revenue_by_category(spark, tables_dir, start, end),
-        "daily_sales_quantity": daily_sales_quantity(spark, tables_dir, start, end),
-        "revenue_share": revenue_share(spark, tables_dir, start, end),
+        "top_products": top_products(spark, tables_dir, start, end, warehouse_root=warehouse_root),
+        "avg_order_value": avg_order_value(spark, tables_dir, start, end, warehouse_root=warehouse_root),
+        "revenue_by_category": revenue_by_category(spark, tables_dir, start, end, warehouse_root=warehouse_root),
+        "daily_sales_quantity": daily_sales_quantity(spark, tables_dir, start, end, warehouse_root=warehouse_root),
+        "revenue_share": revenue_share(spark, tables_dir, start, end, warehouse_root=warehouse_root),
     }
 
 
-def warehouse_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warehouse_checks(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """The fourteen column checks of the stored warehouse tables."""
-    return quality.warehouse_checks(*warehouse(spark, tables_dir))
+    return quality.warehouse_checks(*warehouse(spark, tables_dir, warehouse_root))
 
 
 # --- many report requests at once ---------------------------------------------------------
@@ -146,7 +162,7 @@ def _per_request(day_aggs: DataFrame, req_days: DataFrame) -> DataFrame:
 def report_range_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised bounds of each report request and the facts and units it keeps."""
     ranges = read_table(spark, tables_dir, "report_ranges")
-    fact = _with_day(read_table(spark, tables_dir, "wh_fact_sales").select("timestamp", "quantity"))
+    fact = _with_day(stored(spark, tables_dir, "wh_fact_sales", warehouse_root).select("timestamp", "quantity"))
     bounds = request_bounds(ranges)
     day_aggs = fact.groupBy("_day", "_midnight").agg(
         F.count(F.lit(1)).alias("_facts"), F.sum("quantity").alias("_units"))
@@ -158,11 +174,6 @@ def report_range_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("units_kept", F.lit(0)).cast("bigint").alias("units_kept")))
 
 
-SECTIONS = ["top_products", "avg_order_value", "revenue_by_category", "daily_sales_quantity"]
-METRIC_NAMES = {"top_products": "total_sold", "avg_order_value": "avg_order_value",
-                "revenue_by_category": "total_revenue", "daily_sales_quantity": "total_quantity"}
-
-
 def dashboard_rows(fact: DataFrame, products: DataFrame, customers: DataFrame,
                    req_days: DataFrame, k: int = 10) -> DataFrame:
     """The four dashboard results per request, long format.
@@ -206,10 +217,29 @@ def dashboard_rows(fact: DataFrame, products: DataFrame, customers: DataFrame,
     return top.unionByName(aov).unionByName(rev).unionByName(daily)
 
 
-def dashboard_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_bundle(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """All four dashboard results for every report request, as one long table."""
-    products, customers, fact = warehouse(spark, tables_dir)
-    ranges = read_table(spark, tables_dir, "report_ranges")
+    products, customers, fact = warehouse(spark, tables_dir, warehouse_root)
+    bounds = request_bounds(read_table(spark, tables_dir, "report_ranges"))
+    # Requests for the same range, and all without one, share one computation.
+    same = Window.partitionBy("filtered", F.when(F.col("filtered"), F.col("start_day")), F.when(F.col("filtered"), F.col("end_day")))
+    bounds = bounds.withColumn("same_as", F.min("request_id").over(same))
     days = _with_day(fact.select("timestamp")).select("_day")
-    req_days = request_days(request_bounds(ranges), days)
-    return dashboard_rows(fact, products, customers, req_days)
+    req_days = request_days(bounds.where("request_id = same_as").drop("same_as"), days)
+    rows = dashboard_rows(fact, products, customers, req_days).withColumnRenamed("request_id", "same_as")
+    return rows.join(bounds.select("request_id", "same_as"), "same_as").select("request_id", "section", "label", "value", "position")
+
+
+def loaded_warehouse_dashboard(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load both feeds into a warehouse, then answer every report request from what the load wrote."""
+    root = warehouse_root or fresh_folder(spark, "warehouse")
+    known = stored(spark, tables_dir, "wh_customers").select("customer_id")
+    tables = {"dim_products": backfill.product_dimension_backfill(spark, tables_dir),
+              "dim_customers": known.union(feeds.customer_dimension(spark, tables_dir).select("customer_id")).distinct(),
+              "fact_sales": backfill.feed_backfill(spark, tables_dir)}
+    for name, table in tables.items():
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[name].fields if f.name not in table.columns}
+        tables[name] = table.withColumns(missing)
+    target, version = Warehouse(spark, root, tables_dir), new_version()
+    target.commit(target.stage(tables, version), version, None, None, {"kind": "feed_backfill"})
+    return dashboard_bundle(spark, tables_dir, root)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import snapshot_name_col
+from ledgerlake.functions.parsing import parse_timestamp
 from ledgerlake.operators import cleaning as ops
 from ledgerlake.operators import enrich as join_ops
 from ledgerlake.operators import merge as merge_ops
@@ -176,3 +177,21 @@ def snapshot_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exploded.select("run_date", "table_name",
                            snapshot_name_col(F.col("table_name"), F.col("run_date")).alias("snapshot_name"))
 
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed day, how many records arrive days after their sale, and how many restate stored facts.
+
+    Every raw record counts, repeats included.  The delay is the number of days
+    from the sale's calendar date to the feed day.
+    """
+    feed = read_table(spark, tables_dir, "transaction_feed")
+    delay = F.date_diff("feed_date", F.to_date(parse_timestamp("timestamp")))
+    days = feed.withColumn("delay", delay).groupBy("feed_date").agg(
+        F.count("*").alias("records"), F.count_if(F.col("delay").isNull()).alias("undated"),
+        F.count_if(F.col("delay").between(2, 60)).alias("late_2_to_60"), F.count_if(F.col("delay") > 60).alias("late_over_60"),
+        F.max("delay").alias("max_delay_days"))
+    known = read_table(spark, tables_dir, "wh_fact_sales").select("transaction_id")
+    # One row per day and sale before the join, so that resent records don't pile up on a key.
+    restated = (feed.groupBy("feed_date", "transaction_id").agg(F.count("*").alias("n")).join(known, "transaction_id", "left_semi")
+                .groupBy("feed_date").agg(F.sum("n").alias("restating"), F.count("*").alias("restated_sales")))
+    return days.join(restated, "feed_date", "left").fillna(0, ["restating", "restated_sales"])

@@ -66,8 +66,4 @@ TABLE_SCHEMAS = {
     "wh_fact_sales": FACT_SALES,
 }
 
-#: Warehouse table names and their keys.
-WAREHOUSE_KEYS = {"dim_products": "product_id", "dim_customers": "customer_id", "fact_sales": "transaction_id"}
 WAREHOUSE_SCHEMAS = {"dim_products": DIM_PRODUCTS, "dim_customers": DIM_CUSTOMERS, "fact_sales": FACT_SALES}
-#: Columns of the daily fact batch.
-FACT_DATA_COLUMNS = TRANSACTION_COLUMNS

@@ -59,6 +59,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark, self.root, self.seed_dir = spark, root.rstrip("/"), seed_dir
+        self.read_first = ...  # newest version when a table was first read since the last commit
 
     def table_path(self, table: str, version: str) -> str:
         return f"{self.root}/tables/{table}/{version}"
@@ -69,8 +70,8 @@ class Warehouse:
         return [json.loads(fs.read_text(self.spark, f"{self.root}/commits/{n}")) for n in sorted(names)]
 
     def latest_commit(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.endswith(".json")]
+        return json.loads(fs.read_text(self.spark, f"{self.root}/commits/{max(names)}")) if names else None
 
     def committed_run(self, run_date: dt.date) -> dict | None:
         """The latest commit made by a load for ``run_date``."""
@@ -86,6 +87,8 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """Current committed version of a table (the seed table before any commit)."""
         commit = self.latest_commit()
+        if self.read_first is ...:
+            self.read_first = commit and commit["version"]
         schema = WAREHOUSE_SCHEMAS[table]
         if commit and table in commit["tables"]:
             entry = commit["tables"][table]
@@ -137,8 +140,15 @@ class Warehouse:
 
     def commit(self, paths: dict[str, str], version: str, run_date: dt.date | None,
                run_time: dt.datetime | None, extra: dict | None = None) -> dict:
-        """Publish staged tables together; tables not named keep their current version."""
+        """Publish staged tables together; tables not named keep their current version.
+
+        Fails if another load has committed since this one first read a table:
+        its rows would be lost.  The load can then be run again.
+        """
         current = self.latest_commit()
+        if self.read_first not in (..., current and current["version"]):
+            raise RuntimeError(f"another load has committed {current['version']} since this one began; run it again")
+        self.read_first = ...
         tables = dict(current["tables"]) if current else {}
         if not current and self.seed_dir is not None:
             tables = {}
