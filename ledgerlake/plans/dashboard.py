@@ -159,7 +159,7 @@ def _per_request(day_aggs: DataFrame, req_days: DataFrame) -> DataFrame:
     return joined.where(~F.col("_midnight_only") | F.col("_midnight"))
 
 
-def report_range_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_range_bounds(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Normalised bounds of each report request and the facts and units it keeps."""
     ranges = read_table(spark, tables_dir, "report_ranges")
     fact = _with_day(stored(spark, tables_dir, "wh_fact_sales", warehouse_root).select("timestamp", "quantity"))

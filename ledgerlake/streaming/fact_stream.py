@@ -84,7 +84,7 @@ def daily_deltas(updates: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return signed.groupBy("date").agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
 
 
-def run_latest_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
+def run_latest_stream(spark: SparkSession, tables_dir: str, root: str, batch_bytes: int = BATCH_BYTES) -> str:
     """Keep each sale's latest clean version with Spark's own streaming aggregation.
 
     ``max(struct(feed_day, values...))`` per ``transaction_id`` lives in the
@@ -92,7 +92,7 @@ def run_latest_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
     whose latest version changed.  Each batch writes those rows, and the
     signed change in units per sale date they cause, under its batch id.
     """
-    cleaned = clean_stream(feed_stream(spark, tables_dir))
+    cleaned = clean_stream(feed_stream(spark, tables_dir, batch_bytes=batch_bytes))
     set_aside = (cleaned.where(F.col("timestamp").isNull())
                  .select(*TRANSACTION_COLUMNS, "feed_date", F.lit("null_timestamp").alias("reason")))
     q1 = (set_aside.writeStream.format("parquet").option("path", f"{root}/set_aside")
@@ -117,9 +117,10 @@ def run_latest_stream(spark: SparkSession, tables_dir: str, root: str) -> str:
     return root
 
 
-def streaming_fact_ingest(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+def streaming_fact_ingest(spark: SparkSession, tables_dir: str, work_root: str | None = None,
+                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The stored facts kept current with each sale's latest clean streamed version."""
-    root = run_latest_stream(spark, tables_dir, work_root or fresh_folder(spark, "fact_stream"))
+    root = run_latest_stream(spark, tables_dir, work_root or fresh_folder(spark, "fact_stream"), batch_bytes)
     stored = read_table(spark, tables_dir, "wh_fact_sales").withColumn("quantity", F.col("quantity").cast("bigint"))
     if not fs.list_names(spark, f"{root}/latest"):
         return stored.select(*TRANSACTION_COLUMNS)
@@ -132,9 +133,10 @@ def streaming_fact_ingest(spark: SparkSession, tables_dir: str, work_root: str |
     return out.select(*TRANSACTION_COLUMNS)
 
 
-def streaming_daily_quantity(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+def streaming_daily_quantity(spark: SparkSession, tables_dir: str, work_root: str | None = None,
+                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Units per sale date over the streamed feed, each sale at its latest version."""
-    root = run_latest_stream(spark, tables_dir, work_root or fresh_folder(spark, "fact_stream"))
+    root = run_latest_stream(spark, tables_dir, work_root or fresh_folder(spark, "fact_stream"), batch_bytes)
     if not fs.list_names(spark, f"{root}/daily"):
         return spark.createDataFrame([], "date date, total_quantity bigint")
     deltas = spark.read.schema("date date, units bigint, sales bigint, batch_id int").parquet(f"{root}/daily")

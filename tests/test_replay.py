@@ -135,9 +135,9 @@ def test_stream_applies_late_corrections_across_batches(spark, scratch_dir):
     from ledgerlake.schemas import FACT_SALES
     spark.createDataFrame([], FACT_SALES).write.parquet(os.path.join(tables, "wh_fact_sales.parquet"))
     work = os.path.join(scratch_dir, "work")
-    daily = [(r.date, r.total_quantity) for r in fact_stream.streaming_daily_quantity(spark, tables, work).collect()]
+    daily = [(r.date, r.total_quantity) for r in fact_stream.streaming_daily_quantity(spark, tables, work, batch_bytes=1).collect()]
     assert daily == [(d(2023, 11, 20), 4), (d(2024, 1, 1), 2), (d(2024, 1, 3), 7), (d(2024, 1, 5), 1)]
-    facts = {r.transaction_id: r.quantity for r in fact_stream.streaming_fact_ingest(spark, tables, work).collect()}
+    facts = {r.transaction_id: r.quantity for r in fact_stream.streaming_fact_ingest(spark, tables, work, batch_bytes=1).collect()}
     assert facts == {"k1": 7, "k2": 2, "k3": 4, "k4": 1}
     assert len(fs_names(spark, os.path.join(work, "daily"))) == 3
 
