@@ -1,7 +1,8 @@
 """Benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts become templates: numbers, names and units turn into typed placeholders.
-Windows of template words are joined by hash with those of the benchmark.  Each
+Windows of template words are joined by hash with those of the benchmark, and so
+are windows of the words themselves, which find verbatim copies in any case.  Each
 hit lays the whole item beside the document, which shows how much of the item
 is there and whether the placeholders are filled consistently: a question with
 new parameters gives the same old value the same new value everywhere.
@@ -20,7 +21,7 @@ from ledgerlake.llm.tables import broadcast_if_small, saved
 #: Words of a window, and the distance between the windows taken from documents;
 #: the benchmark gives all its windows, so that every run of WINDOW + STEP - 1 words is met.
 WINDOW, STEP = 8, 4
-#: Words besides placeholders that a window of the benchmark needs.
+#: Words besides placeholders that a template's window of the benchmark needs.
 LITERAL = 4
 #: An item is in a document if this share of its words is, or so many words.
 SHARE, WORDS = 0.6, 13
@@ -38,6 +39,11 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, NAME, "\x01"), F.lit(TOKEN), F.lit(0))
 
 
+def plain(words: Column) -> Column:
+    """Words in lower case, without the marks of names."""
+    return F.transform(words, lambda w: F.lower(F.translate(w, "\x01", "")))
+
+
 def template(words: Column) -> Column:
     """Words in lower case, with ``#`` for numbers, ``@`` for names and ``%`` for units after a number.
 
@@ -64,9 +70,9 @@ def windows(words: Column, step: int) -> Column:
 
 
 def _items(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
-    """``item_id, words, template`` of the distinct items with any word."""
+    """``item_id, words, plain, template`` of the distinct items with any word."""
     rows = benchmark.select(quoted(item_id).alias("item_id"), tokens(quoted(text).cast("string")).alias("words")).distinct()
-    return rows.where("size(words) > 0").withColumn("template", template(F.col("words")))
+    return rows.where("size(words) > 0").withColumns({"plain": plain(F.col("words")), "template": template(F.col("words"))})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -82,14 +88,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """
     items = saved(_items(benchmark, item_id, item_text), "benchmark")
     literal = F.size(F.filter("part", lambda w: ~w.isin("@", "#", "%")))
-    known = (items.select("item_id", "words", "template", F.explode(windows(F.col("template"), 1)).alias("w"))
-             .withColumn("part", F.slice("template", F.col("w.at") + 1, WINDOW)).where(literal >= F.least(F.lit(LITERAL), F.size("part")))
-             .select("item_id", F.xxhash64("words").alias("item_key"), F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")))
+    typed = (items.select("item_id", "words", "template", F.explode(windows(F.col("template"), 1)).alias("w"))
+             .withColumn("part", F.slice("template", F.col("w.at") + 1, WINDOW)).where(literal >= F.least(F.lit(LITERAL), F.size("part"))))
+    verbatim = items.select("item_id", "words", F.explode(windows(F.col("plain"), 1)).alias("w"))
+    known = typed.select("item_id", "words", "w").union(verbatim).select(
+        "item_id", F.xxhash64("words").alias("item_key"), F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")).distinct()
     known = broadcast_if_small(saved(known, "benchmark"))
 
     own = docs.select(text_key(quoted(text)).alias("text_key"), quoted(doc_id).alias("doc_id"), quoted(text).cast("string").alias("text"))
-    met = (own.select("text_key", tokens(F.col("text")).alias("words")).withColumn("template", template(F.col("words")))
-           .select("text_key", F.explode(windows(F.col("template"), STEP)).alias("w")))
+    met = (own.select("text_key", tokens(F.col("text")).alias("words"))
+           .select("text_key", plain(F.col("words")).alias("plain"), template(F.col("words")).alias("template"))
+           .select("text_key", F.explode(F.concat(windows(F.col("plain"), STEP), windows(F.col("template"), STEP))).alias("w")))
     placed = (met.select("text_key", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")).join(known, "hash")
               .select("text_key", "item_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     placed = saved(placed, "leaks")
@@ -97,17 +106,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     # Lay the items beside the texts that they were met in.
     hit = own.join(broadcast_if_small(saved(placed.select("text_key").distinct(), "leaks")), "text_key", "left_semi")
     texts = hit.groupBy("text_key").agg(F.min("text").alias("text")).select("text_key", tokens(F.col("text")).alias("doc_words"))
-    texts = texts.withColumn("doc_template", template(F.col("doc_words")))
+    texts = texts.select("text_key", plain(F.col("doc_words")).alias("doc_plain"), template(F.col("doc_words")).alias("doc_template"))
     items = items.withColumn("item_key", F.xxhash64("words")).withColumnRenamed("item_id", "item")
     both = placed.join(texts, "text_key").join(
         broadcast_if_small(items), F.col("item_id").eqNullSafe(F.col("item")) & (placed["item_key"] == items["item_key"]))
     at = lambda column, i: F.when(i + F.col("shift") >= 0, F.get(column, i + F.col("shift")))
-    equal = F.filter(F.sequence(F.lit(0), F.size("template") - 1), lambda i: F.get("template", i) == at("doc_template", i))
-    pairs = F.transform("equal", lambda i: F.struct(F.lower(F.get("words", i)).alias("was"), F.lower(at("doc_words", i)).alias("now"),
+    equal = F.filter(F.sequence(F.lit(0), F.size("template") - 1), lambda i: (
+        F.get("plain", i) == at("doc_plain", i)) | (F.get("template", i) == at("doc_template", i)))
+    pairs = F.transform("equal", lambda i: F.struct(F.get("plain", i).alias("was"), at("doc_plain", i).alias("now"),
                                                     F.get("template", i).isin("@", "#", "%").alias("slot")))
     slots = F.array_distinct(F.filter("pairs", lambda p: p["slot"]))
     distinct = lambda field: F.size(F.array_distinct(F.transform("slots", lambda p: p[field])))
-    compared = (both.select("text_key", "item_id", "words", F.size("words").alias("n_words"), equal.alias("equal"), "template", "doc_template", "doc_words", "shift")
+    compared = (both.select("text_key", "item_id", F.size("words").alias("n_words"), equal.alias("equal"), "plain", "template", "doc_plain", "shift")
                 .select("text_key", "item_id", "n_words", F.size("equal").alias("n_matched"), pairs.alias("pairs"))
                 .where((F.col("n_matched") >= WORDS) | (F.col("n_matched") >= SHARE * F.col("n_words")))
                 .withColumn("slots", slots)

@@ -54,6 +54,19 @@ def test_leaks_also_with_new_parameters(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def leaks(spark, items, texts):
+    """``(doc_id, item_id, exact)`` of the items found, both numbered from 0."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    return {(r.doc_id, r.item_id, r.exact) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect()}
+
+
+def test_verbatim_copies_are_found_in_any_case(spark):
+    # Made-up questions; the second has hardly a word besides names and numbers.
+    names = "Anna 12, Boris 15, Carla 9, Dora 31, Emil 27, Franz 8: who won"
+    texts = [f"before it, {t} and after it" for t in (QUESTION.upper(), QUESTION.title(), names, names.upper())]
+    assert leaks(spark, [QUESTION, names], texts) == {(0, 0, True), (1, 0, True), (2, 1, True), (3, 1, True)}
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     names, left = docs.columns, docs.count()
