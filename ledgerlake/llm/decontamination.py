@@ -4,8 +4,9 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by hash with those of the benchmark, and so
 are windows of the words themselves, which find verbatim copies in any case.  Each
 hit lays the whole item beside the document, which shows how much of the item
-is there and whether the placeholders are filled consistently: a question with
-new parameters gives the same old value the same new value everywhere.
+is there.  If the equal words alone are too few, the placeholders have to be filled
+consistently: a question with new parameters gives the same old value the same new
+value everywhere.
 
 Everything is built from DataFrame functions.
 """
@@ -81,7 +82,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     One row for each document and item of which the document holds at least 60 %
     of the words or 13 words, at corresponding places, around a run of 8 equal
-    ones (an item of fewer words has to be a whole document).  ``exact`` tells a
+    ones (an item of fewer words has to be a whole document).  Other numbers, names
+    and units count as held if they are changed consistently.  ``exact`` tells a
     verbatim copy from one with other numbers, names or units.  Case and
     punctuation don't count.  Items and documents that are null, empty or
     without a word match nothing.  Rows with the same id and text give one row.
@@ -117,12 +119,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
                                                     F.get("template", i).isin("@", "#", "%").alias("slot")))
     slots = F.array_distinct(F.filter("pairs", lambda p: p["slot"]))
     distinct = lambda field: F.size(F.array_distinct(F.transform("slots", lambda p: p[field])))
+    enough = lambda n: (F.col(n) >= WORDS) | (F.col(n) >= SHARE * F.col("n_words"))
     compared = (both.select("text_key", "item_id", F.size("words").alias("n_words"), equal.alias("equal"), "plain", "template", "doc_plain", "shift")
-                .select("text_key", "item_id", "n_words", F.size("equal").alias("n_matched"), pairs.alias("pairs"))
-                .where((F.col("n_matched") >= WORDS) | (F.col("n_matched") >= SHARE * F.col("n_words")))
-                .withColumn("slots", slots)
-                .where((distinct("was") == F.size("slots")) & (distinct("now") == F.size("slots")))
-                .withColumn("exact", F.forall("pairs", lambda p: p["was"] == p["now"])))
+                .select("text_key", "item_id", "n_words", F.size("equal").alias("n_equal"), pairs.alias("pairs"))
+                .where(enough("n_equal"))
+                .withColumns({"slots": slots, "n_same": F.size(F.filter("pairs", lambda p: p["was"] == p["now"]))})
+                .withColumn("consistent", (distinct("was") == F.size("slots")) & (distinct("now") == F.size("slots")))
+                .where(F.col("consistent") | enough("n_same"))
+                .withColumn("n_matched", F.when(F.col("consistent"), F.col("n_equal")).otherwise(F.col("n_same")))
+                .withColumn("exact", F.col("n_same") == F.col("n_equal")))
     leaks = compared.groupBy("text_key", "item_id").agg(F.max(F.struct("n_matched", "exact", "n_words")).alias("best"))
     leaks = leaks.select("text_key", "item_id", "best.n_words", "best.n_matched", "best.exact")
     return (own.select("text_key", "doc_id").distinct().join(broadcast_if_small(saved(leaks, "leaks")), "text_key")

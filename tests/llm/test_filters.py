@@ -47,8 +47,8 @@ def test_leaks_also_with_new_parameters(spark):
                      changed.replace("if 40", "if 99"), "a farmer called Anna sells 12 eggs and then goes home to sleep", QUESTION]
     found = decontamination.find_leaks(awkward(documents(spark, texts)), benchmark).collect()
     n = len(TEXTS)
-    assert {(r.doc_id - n, r.item_id, r.exact) for r in found if r.doc_id >= n} >= {(0, 1, True), (1, 1, False), (5, 1, True)}
-    assert {r.doc_id - n for r in found} <= {0, 1, 2, 5}
+    assert {(r.doc_id - n, r.item_id, r.exact) for r in found if r.doc_id >= n} >= {(0, 1, True), (1, 1, False), (3, 1, False), (5, 1, True)}
+    assert {r.doc_id - n for r in found} <= {0, 1, 2, 3, 5}
     kept = decontamination.without_leaks(awkward(documents(spark, texts)), benchmark)
     assert kept.count() == len(texts) - len({r.doc_id for r in found})
     assert decontamination.find_leaks(documents(spark, texts), benchmark.where("false")).count() == 0
@@ -67,6 +67,15 @@ def test_verbatim_copies_are_found_in_any_case(spark):
     assert leaks(spark, [QUESTION, names], texts) == {(0, 0, True), (1, 0, True), (2, 1, True), (3, 1, True)}
 
 
+def test_inconsistent_changes_matter_only_where_equal_words_are_too_few(spark):
+    # Made-up questions; of the second, 10 of 18 words are neither names nor numbers.
+    few = "if Anna has 12 and Boris has 15 then how many more than Anna 12 has Boris 15"
+    texts = [QUESTION.replace("if 12", "if 13"), QUESTION.replace("30", "12"),
+             few.replace("Anna", "Carla").replace("Boris", "Dora").replace("12", "40").replace("15", "50"),
+             "if Carla has 40 and Dora has 50 then how many more than Emil 41 has Franz 51"]
+    assert leaks(spark, [QUESTION, few], texts) == {(0, 0, False), (1, 0, False), (2, 1, False)}
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     names, left = docs.columns, docs.count()
