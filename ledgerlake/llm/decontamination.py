@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.batches import quoted
 from ledgerlake.llm.tables import broadcast_if_small, saved
 
-#: Words of a window, and the distance between the windows taken from documents;
-#: the benchmark gives all its windows, so that every run of WINDOW + STEP - 1 words is met.
-WINDOW, STEP = 8, 4
+#: Words of a window.  Windows begin at every word, and shorter items are windows of
+#: their own length, so that every run of so many words is met.
+WINDOW = 8
 #: Words besides placeholders that a template's window of the benchmark needs.
 LITERAL = 4
 #: An item is in a document if this share of its words is, or so many words.
@@ -61,13 +61,13 @@ def template(words: Column) -> Column:
     return F.transform(words, typed)
 
 
-def windows(words: Column, step: int) -> Column:
-    """``(at, hash)`` of the windows that begin at every ``step``-th word, from 0; a shorter text is one window.
+def windows(words: Column, size: int = WINDOW) -> Column:
+    """``(at, hash)`` of the windows of ``size`` words, from 0; a shorter text is one window.
 
     As in :func:`template`, ``words`` has to be a column.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - WINDOW), F.lit(step))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - size))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, size)).alias("hash")))
 
 
 def _items(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
@@ -82,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     One row for each document and item of which the document holds at least 60 %
     of the words or 13 words, at corresponding places, around a run of 8 equal
-    ones (an item of fewer words has to be a whole document).  Other numbers, names
+    ones (all words, if the item has fewer).  Other numbers, names
     and units count as held if they are changed consistently.  ``exact`` tells a
     verbatim copy from one with other numbers, names or units.  Case and
     punctuation don't count.  Items and documents that are null, empty or
@@ -90,17 +90,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """
     items = saved(_items(benchmark, item_id, item_text), "benchmark")
     literal = F.size(F.filter("part", lambda w: ~w.isin("@", "#", "%")))
-    typed = (items.select("item_id", "words", "template", F.explode(windows(F.col("template"), 1)).alias("w"))
+    typed = (items.select("item_id", "words", "template", F.explode(windows(F.col("template"))).alias("w"))
              .withColumn("part", F.slice("template", F.col("w.at") + 1, WINDOW)).where(literal >= F.least(F.lit(LITERAL), F.size("part"))))
-    verbatim = items.select("item_id", "words", F.explode(windows(F.col("plain"), 1)).alias("w"))
+    verbatim = items.select("item_id", "words", F.explode(windows(F.col("plain"))).alias("w"))
     known = typed.select("item_id", "words", "w").union(verbatim).select(
         "item_id", F.xxhash64("words").alias("item_key"), F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")).distinct()
     known = broadcast_if_small(saved(known, "benchmark"))
 
+    sizes = [r.n for r in items.select(F.least(F.size("words"), F.lit(WINDOW)).alias("n")).distinct().collect()] or [WINDOW]
     own = docs.select(text_key(quoted(text)).alias("text_key"), quoted(doc_id).alias("doc_id"), quoted(text).cast("string").alias("text"))
     met = (own.select("text_key", tokens(F.col("text")).alias("words"))
            .select("text_key", plain(F.col("words")).alias("plain"), template(F.col("words")).alias("template"))
-           .select("text_key", F.explode(F.concat(windows(F.col("plain"), STEP), windows(F.col("template"), STEP))).alias("w")))
+           .select("text_key", F.explode(F.concat(*[windows(F.col(c), n) for n in sizes for c in ("plain", "template")])).alias("w")))
     placed = (met.select("text_key", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")).join(known, "hash")
               .select("text_key", "item_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     placed = saved(placed, "leaks")

@@ -76,6 +76,12 @@ def test_inconsistent_changes_matter_only_where_equal_words_are_too_few(spark):
     assert leaks(spark, [QUESTION, few], texts) == {(0, 0, False), (1, 0, False), (2, 1, False)}
 
 
+def test_short_items_are_found_at_every_place(spark):
+    items = [" ".join(f"{chr(97 + n)}{chr(97 + i)}x" for i in range(n)) for n in (2, 5, 7, 8, 9, 10)]
+    texts = ["other " * before + item + " words" * 9 for item in items for before in range(9)]
+    assert leaks(spark, items, texts) == {(i, i // 9, True) for i in range(len(texts))}
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     names, left = docs.columns, docs.count()
