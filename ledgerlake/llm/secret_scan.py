@@ -47,6 +47,14 @@ AROUND = 200
 #: Added bytes per character from which a string in a sensitive context is reported:
 #: random letters and digits need 0.75 and more, words and identifiers under 0.65.
 NOVEL = 0.7
+#: An identifier of joined words, and the bytes per character that it needs besides when
+#: spelled as separate words: known words stay under that, random letters in this shape don't.
+IDENTIFIER, JOINED = re.compile(r"[A-Z]?[a-z]{2,}(?:[A-Z][a-z]{2,})*"), 0.2
+
+
+def is_word(string: str) -> bool:
+    """Whether a string is letters of one case only."""
+    return string.isalpha() and (string.islower() or string.isupper())
 
 
 class SecretScanner:
@@ -63,6 +71,13 @@ class SecretScanner:
         size = lambda t: len(self.compressor.compress(t.encode()))
         return max(0, size(after + before + text[start:end]) - size(after + before)) / (end - start)
 
+    def is_novel(self, text: str, start: int, end: int, novelty: float) -> bool:
+        """Whether a string of this novelty is reported; identifiers are measured word by word as well."""
+        if novelty < self.novel or not IDENTIFIER.fullmatch(text, start, end):
+            return novelty >= self.novel
+        words = re.sub("(?<=[a-z])(?=[A-Z])", " ", text[start:end]).lower()
+        return self.novelty(text[:start] + words + text[end:], start, start + len(words)) >= self.novel + JOINED
+
     def spans(self, text: str) -> list[tuple[int, int, int, float]]:
         """``(start, kind, end, novelty)`` by start and kind; kinds count from 0 in :data:`KINDS`."""
         found = []
@@ -73,9 +88,9 @@ class SecretScanner:
         spans = [(start, kind, end, self.novelty(text, a, b)) for start, kind, end, a, b in found]
         for m in STRING.finditer(text):
             a, b = m.span()
-            if (not m.group().isalpha() and SENSITIVE.search(text[max(0, a - 48):a])
+            if (not is_word(m.group()) and SENSITIVE.search(text[max(0, a - 48):a])
                     and not any(start < b and a < end for start, _, end, _, _ in found)):
-                if (novelty := self.novelty(text, a, b)) >= self.novel:
+                if self.is_novel(text, a, b, novelty := self.novelty(text, a, b)):
                     spans.append((a, 3, b, novelty))
         return sorted(spans)
 
@@ -91,7 +106,7 @@ def find_secrets(docs: DataFrame, novel: float = NOVEL, doc_id: str = "doc_id",
     * ``access``: an access key id (``AKIA`` and 16 or more capitals and digits).
     * ``hex``: 24 or more hexadecimal digits.
     * ``novel``: another string of 12 or more characters after a sensitive word whose
-      novelty is at least ``novel``.
+      novelty is at least ``novel``; letters of one case only are taken for a word.
 
     A null or empty text has an empty list.  Repeated rows and null ids are kept.
     """
