@@ -28,7 +28,7 @@ def test_lines_on_many_sites_are_cut(spark):
 
     def expected(text):
         kept = [line for line in text.split("\n") if line.strip(" \t\r") not in common]
-        return "\n".join(kept) if len("\n".join(kept)) >= len(text) / 2 else text
+        return "\n".join(kept)
 
     found = line_dedup.remove_boilerplate(docs, count="n_cut")
     assert found.columns == docs.columns + ["n_cut"]
@@ -36,6 +36,17 @@ def test_lines_on_many_sites_are_cut(spark):
     assert line_dedup.remove_boilerplate(docs.where("false")).count() == 0
 
 
+def test_short_pages_lose_their_boilerplate_and_copies_stay(spark):
+    header = "a long header that stands on every page of all of these sites\nand its second line with many more words"
+    own = [" ".join(f"{chr(97 + k)}{i}" for k in range(16)) for i in range(40)]
+    article = "\n".join(" ".join(f"word{n}of{k}" for k in range(12)) for n in range(8))
+    texts = [f"{header}\n{t}" for t in own] + [article] * 10 + [f"{article}\nseen {i}" for i in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", f"site{i % 10}", 0) for i, t in enumerate(texts)], SCHEMA)
+    assert all(len(t) < len(header) for t in own)
+    found = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert found == {i: own[i] if i < 40 else t for i, t in enumerate(texts)}
+
+
 QUESTION = "a farmer called Anna sells 12 eggs and 30 apples at the market; how much does Anna earn if 12 eggs cost 3 dollars each"
 
 
