@@ -22,8 +22,8 @@ UNDETERMINED = "und"
 #: Labelled documents learned from per language, and the characters taken from
 #: each at a random place; together they bound what reaches the trainer.
 DOCS_PER_LANGUAGE, WINDOW = 1500, 1200
-#: Languages learned at most, the most frequent first.
-LANGUAGES = 400
+#: Documents learned from in all: with very many languages, each gives fewer.
+DOCS = 600_000
 #: Embeddings (2 to the power of BITS), their size, and the longest character sequence.
 BITS, DIMENSIONS, LONGEST = 15, 16, 4
 BUCKETS = 1 << BITS
@@ -155,9 +155,10 @@ def labelled_windows(docs: DataFrame, label: str, doc_id: str, text: str, per_la
     """A bounded sample of ``(label, window)``, spread over the whole table by a hash of the id."""
     rows = docs.select(quoted(label).cast("string").alias("label"), quoted(doc_id).cast("string").alias("id"),
                        quoted(text).cast("string").alias("text")).where("label is not null and id is not null")
-    counts = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(LANGUAGES).collect()
+    counts = rows.groupBy("label").count().orderBy(F.desc("count"), "label").collect()
     if not counts:
         return []
+    per_language = max(1, min(per_language, DOCS // len(counts)))
     draw = (F.xxhash64("id", F.lit(1)) % 1_000_000 + 1_000_000) / 2_000_000
     share = F.element_at(F.create_map(*[F.lit(x) for r in counts for x in (r.label, min(1.0, per_language / r["count"]))]), F.col("label"))
     start = F.pmod(F.xxhash64("id", F.lit(2)), F.greatest(F.lit(1), F.length("text") - WINDOW + 1)).cast("int") + 1

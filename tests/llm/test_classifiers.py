@@ -30,6 +30,11 @@ def test_languages_of_unseen_texts(spark):
     assert kept.columns == awkward(documents(spark, texts)).columns and kept.count() == sum(r.accepted for r in found.values())
 
 
+def test_every_language_is_learned(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", f"l{i}") for i in range(450)], "doc_id bigint, text string, lang string")
+    assert {label for label, _ in language.labelled_windows(docs, "lang", "doc_id", "text")} == {f"l{i}" for i in range(450)}
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     model = language.learn_languages(documents(spark, ["some text"], lang=None))
     assert language.identify_languages(documents(spark, ["some text"]), model).first().lang_pred == "und"
