@@ -2,8 +2,9 @@
 
 Each module holds one operator over a DataFrame of documents (or vectors):
 language identification, token counts, line deduplication, toxicity scores,
-near-duplicate groups, secret scans, exact vector search, piece encoding,
-benchmark decontamination and personal data.  ``queries`` applies them to a
+near-duplicate groups by shingle sets and by fingerprints, secret scans, exact
+vector search, piece encoding, benchmark decontamination, personal data, the trie
+of conversations and periodic runs.  ``queries`` applies them to a
 folder of tables.  Nothing else in the library imports this package.
 """
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (decontamination, language, line_dedup, near_duplicates, personal_data, pieces, secret_scan, token_counts,
-                            toxicity, vector_search)
+from ledgerlake.llm import (conversation_trie, decontamination, fingerprints, language, line_dedup, near_duplicates, personal_data, pieces,
+                            repetition, secret_scan, token_counts, toxicity, vector_search)
 from ledgerlake.llm.batches import quoted
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -121,3 +121,30 @@ def neighbours_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, n_words, n_matched, exact``."""
     return decontamination.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark")).drop("text_key")
+
+
+def fingerprint_groups_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id that near fingerprints lead to: ``doc_id, fingerprint, component_id``."""
+    found = fingerprints.fingerprint_groups(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the conversation trie, with the digest of the conversations that end at each."""
+    nodes, endings = conversation_trie.conversation_trie(turns, conversations)
+    digests = conversation_trie.listing_digests(endings)
+    return nodes.join(digests, "ending", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document counted, the longest described, and digests of all runs and of the text without repeats."""
+    found = repetition.without_repeats(docs)
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    listed = F.concat(F.array_join(F.transform("runs", line), "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    length, start, period = (F.abs(longest[c]) for c in ("length", "col2", "col3"))
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(F.encode(listed, "UTF-8"), 256).alias("runs_sha256"),
+                        F.sha2(F.encode("collapsed", "UTF-8"), 256).alias("collapsed_sha256"))
