@@ -3,8 +3,8 @@
 Money is summed exactly: each line amount ``price * quantity`` is taken as
 a decimal (the double price read as its shortest decimal text), summed as
 a decimal and only the total is turned into a double, so results do not
-drift with partitioning or summation order.  An infinite or oversized
-amount falls back to the double sum, which then carries the infinity.
+drift with partitioning or summation order.  Amounts without a decimal form,
+infinite or beyond all money, are summed as doubles by themselves and added last.
 
 Every measure accepts extra grouping columns (``by``), so the same code
 serves one date range or many report requests at once.
@@ -37,19 +37,21 @@ def line_amount(price="price", quantity="quantity") -> Column:
 def exact_sum_parts(price="price", quantity="quantity", prefix="_amt") -> list[Column]:
     """Partial aggregates from which an exact total (and mean) is rebuilt.
 
-    ``inexact`` counts amounts without a decimal form: infinite ones, and prices
-    of 1e20 or quantities of 1e17 and more.
+    ``inexact`` counts amounts without a decimal form, and ``far`` sums them: infinite
+    ones, and prices of 1e20 or quantities of 1e17 and more.
     """
     p = F.col(price) if isinstance(price, str) else price
     q = F.col(quantity) if isinstance(quantity, str) else quantity
     amount, exact, units = line_amount(p, q), p.try_cast(PRICE_DECIMAL), q.try_cast(QUANTITY_DECIMAL)
     whole = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).cast(WHOLE_DECIMAL)
+    formless = amount.isNotNull() & (exact.isNull() | units.isNull())
     return [
         F.try_sum(whole * units).alias(f"{prefix}_whole"),
         F.try_sum((exact % F.lit(1)) * units).alias(f"{prefix}_part"),
         F.sum(amount).alias(f"{prefix}_dbl"),
         F.count(amount).alias(f"{prefix}_n"),
-        F.count_if(amount.isNotNull() & (exact.isNull() | units.isNull())).alias(f"{prefix}_inexact"),
+        F.count_if(formless).alias(f"{prefix}_inexact"),
+        F.sum(F.when(formless, amount)).alias(f"{prefix}_far"),
     ]
 
 
@@ -58,18 +60,36 @@ def merge_sum_parts(prefix="_amt") -> list[Column]:
     return [(F.try_sum if k in ("whole", "part") else F.sum)(f"{prefix}_{k}").alias(f"{prefix}_{k}") for k in SUM_PARTS]
 
 
-SUM_PARTS = ("whole", "part", "dbl", "n", "inexact")
+SUM_PARTS = ("whole", "part", "dbl", "n", "inexact", "far")
+
+
+def _quotient(total: Column, n: Column) -> Column:
+    """An exact total by a count, rounded to double once.
+
+    A decimal quotient keeps a fixed number of places, too few for small ones.  So a
+    small total is multiplied by a power of ten first, which the exponent of the
+    quotient's text takes back.
+    """
+    size = F.abs(total)
+    scaled = lambda fits, tens: F.concat((total.cast(fits) * F.lit(10 ** tens).cast(f"decimal({tens + 1},0)") / n).cast("string"), F.lit(f"E-{tens}"))
+    text = F.when(size < 1, scaled("decimal(19,18)", 18)).when(size < 10 ** 9, scaled("decimal(27,18)", 9))
+    return F.coalesce(text.try_cast("double"), (total / n).cast("double"))
 
 
 def _from_parts(prefix: str, divided_by: Column | None) -> Column:
     """The total, or its ratio to a count, rounded to double once."""
-    whole, part, amount, n, inexact = (F.col(f"{prefix}_{k}") for k in SUM_PARTS)
+    whole, part, amount, n, inexact, far = (F.col(f"{prefix}_{k}") for k in SUM_PARTS)
     ratio = lambda x: x if divided_by is None else x / divided_by
+    overflown = (whole.isNull() | part.isNull()) & (n > inexact)
+    whole, part = (F.coalesce(x, F.lit(0)) for x in (whole, part))
+    large = (F.abs(whole.cast("double")) >= LARGE) | (F.abs(part.cast("double")) >= LARGE)
     total = whole.try_cast(TOTAL_DECIMAL) + part.try_cast(TOTAL_DECIMAL)
+    near = F.when(large, whole.cast("double") + part.cast("double")).otherwise(total.cast("double"))
     return (F.when(n == 0, F.lit(None).cast("double"))
-            .when((inexact > 0) | whole.isNull() | part.isNull(), ratio(amount))
-            .when((F.abs(whole.cast("double")) >= LARGE) | (F.abs(part.cast("double")) >= LARGE), ratio(whole.cast("double") + part.cast("double")))
-            .otherwise(ratio(total).cast("double")))
+            .when(overflown, ratio(amount))
+            .when(inexact > 0, ratio(near + far))
+            .when(large, ratio(near))
+            .otherwise(near if divided_by is None else _quotient(total, divided_by)))
 
 
 def exact_total(prefix="_amt") -> Column:

@@ -39,6 +39,10 @@ from ledgerlake.sources import fs
 from ledgerlake.sources.tables import read_table
 
 
+#: Files replayed by one job; a stop costs one such group at most.
+FILES_AT_ONCE = 120
+
+
 class Replay:
     """File-by-file commits of staged rows under a work folder."""
 
@@ -68,17 +72,15 @@ class Replay:
         """Commit one file: a marker named after the day and the staged run."""
         fs.mark(self.spark, f"{self.root}/commits/{day.isoformat()}@{run}")
 
-    def run(self, all_days: list[dt.date], build_rows, stop_after: dt.date | None = None) -> None:
-        """Stage and commit, in ascending order, every file not yet committed."""
+    def run(self, all_days: list[dt.date], build_rows, stop_after: dt.date | None = None, at_once: int = FILES_AT_ONCE) -> None:
+        """Stage and commit, in ascending order, every file not yet committed, ``at_once`` files in one job."""
         done = self.committed()
-        pending = [d for d in sorted(all_days) if d not in done]
-        if not pending:
-            return
-        run = self.stage(build_rows(pending))
-        for day in pending:
-            if stop_after is not None and day > stop_after:
-                return
-            self.commit(day, run)
+        pending = [d for d in sorted(all_days) if d not in done and (stop_after is None or d <= stop_after)]
+        for at in range(0, len(pending), at_once):
+            group = pending[at:at + at_once]
+            run = self.stage(build_rows(group))
+            for day in group:
+                self.commit(day, run)
 
     def rows(self) -> DataFrame | None:
         """All committed rows (accepted and set aside), with ``feed_date``."""
@@ -99,14 +101,18 @@ def _versions(batch: DataFrame, key: str) -> Column:
     return F.count(F.lit(1)).over(Window.partitionBy("feed_date", key))
 
 
+def latest_versions(accepted: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each key's accepted row of the latest file: ``key, *columns``."""
+    latest = accepted.groupBy(key).agg(F.max_by(F.struct(*columns), F.col("feed_date")).alias("_v"))
+    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in columns])
+
+
 def latest_by_key(stored: DataFrame, accepted: DataFrame | None, key: str, columns: list[str]) -> DataFrame:
     """Stored rows overwritten by each key's accepted row of the latest file."""
     stored = stored.select(key, *columns)
     if accepted is None:
         return stored
-    latest = (accepted.groupBy(key)
-              .agg(F.max_by(F.struct(*columns), F.col("feed_date")).alias("_v"))
-              .select(key, *[F.col(f"_v.{c}").alias(f"_n_{c}") for c in columns], F.lit(True).alias("_new")))
+    latest = latest_versions(accepted, key, columns).select(key, *[F.col(c).alias(f"_n_{c}") for c in columns], F.lit(True).alias("_new"))
     joined = stored.join(latest, key, "full_outer")
     return joined.select(key, *[F.when(F.col("_new"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
                                 for c in columns])
@@ -117,14 +123,8 @@ def latest_by_key(stored: DataFrame, accepted: DataFrame | None, key: str, colum
 FACT_VALUE_COLUMNS = TRANSACTION_COLUMNS[1:]
 
 
-def fact_replay_rows(spark: SparkSession, tables_dir: str, days: list[dt.date]) -> DataFrame:
-    """Each pending day's fact batch with the reason a row is set aside (null when accepted)."""
-    catalog, feed = feeds(spark, tables_dir)
-    day_feed = ops.feed_days(feed, days)
-    tx = ops.clean_transactions(day_feed, by_day=True)
-    sales = join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), ops.file_dates(catalog),
-                                  raw_feed=day_feed)
-    batch = sales.select(*TRANSACTION_COLUMNS, "feed_date").distinct()
+def with_fact_reasons(batch: DataFrame) -> DataFrame:
+    """Distinct fact rows with ``feed_date`` and the ``reason`` each is set aside for (null when accepted)."""
     q = F.col("quantity")
     long_id = F.lit(False)
     for c in ("transaction_id", "customer_id", "product_id"):
@@ -136,12 +136,21 @@ def fact_replay_rows(spark: SparkSession, tables_dir: str, days: list[dt.date])
     return batch.withColumn("reason", reason)
 
 
+def fact_replay_rows(catalog: DataFrame, feed: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """The fact batch of each of ``days`` (default: all) with the reason a row is set aside (null when accepted)."""
+    day_feed = ops.feed_days(feed, days)
+    tx = ops.clean_transactions(day_feed, by_day=True)
+    sales = join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), ops.file_dates(catalog),
+                                  raw_feed=day_feed)
+    return with_fact_reasons(sales.select(*TRANSACTION_COLUMNS, "feed_date").distinct())
+
+
 def feed_backfill(spark: SparkSession, tables_dir: str, work_root: str | None = None,
                   stop_after: dt.date | None = None) -> DataFrame:
     """Replay every transaction feed day, in order, into the stored fact table."""
     replay = Replay(spark, work_root or fresh_folder(spark, "feed_backfill"))
-    feed = read_table(spark, tables_dir, "transaction_feed")
-    replay.run(ops.file_dates(feed), lambda days: fact_replay_rows(spark, tables_dir, days), stop_after)
+    catalog, feed = feeds(spark, tables_dir)
+    replay.run(ops.file_dates(feed), lambda days: fact_replay_rows(catalog, feed, days), stop_after)
     rows = replay.rows()
     accepted = rows.where(F.col("reason").isNull()) if rows is not None else None
     stored = read_table(spark, tables_dir, "wh_fact_sales")
@@ -165,7 +174,7 @@ def feed_backfill_set_aside(spark: SparkSession, tables_dir: str, work_root: str
     feed_backfill(spark, tables_dir, root)
     rows = set_aside_rows(spark, root)
     if rows is None:
-        return spark.createDataFrame([], fact_replay_rows(spark, tables_dir, []).schema)
+        return spark.createDataFrame([], fact_replay_rows(*feeds(spark, tables_dir), []).schema)
     return rows.select(*TRANSACTION_COLUMNS, "feed_date", "reason")
 
 
@@ -174,10 +183,9 @@ def feed_backfill_set_aside(spark: SparkSession, tables_dir: str, work_root: str
 PRODUCT_VALUE_COLUMNS = PRODUCT_COLUMNS[1:]
 
 
-def product_replay_rows(spark: SparkSession, tables_dir: str, days: list[dt.date]) -> DataFrame:
-    """Each pending catalogue file's clean rows with the reason a row is set aside."""
-    catalog = ops.feed_days(read_table(spark, tables_dir, "catalog_feed"), days)
-    batch = ops.clean_products(catalog, by_file=True)
+def product_replay_rows(catalog: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """The clean rows of each of the given catalogue files (default: all) with the reason a row is set aside."""
+    batch = ops.clean_products(ops.feed_days(catalog, days), by_file=True)
     too_long = (F.length("product_id") > 50) | (F.length("product_name") > 255) | (F.length("category") > 255)
     reason = (F.when(_versions(batch, "product_id") > 1, "key_conflict")
               .when(too_long, "value_too_long"))
@@ -189,7 +197,7 @@ def product_dimension_backfill(spark: SparkSession, tables_dir: str, work_root:
     """Replay every catalogue file, in order, into the stored product dimension."""
     replay = Replay(spark, work_root or fresh_folder(spark, "product_backfill"))
     catalog = read_table(spark, tables_dir, "catalog_feed")
-    replay.run(ops.file_dates(catalog), lambda days: product_replay_rows(spark, tables_dir, days), stop_after)
+    replay.run(ops.file_dates(catalog), lambda days: product_replay_rows(catalog, days), stop_after)
     rows = replay.rows()
     accepted = rows.where(F.col("reason").isNull()) if rows is not None else None
     return latest_by_key(read_table(spark, tables_dir, "wh_products"), accepted, "product_id", PRODUCT_VALUE_COLUMNS)

@@ -215,6 +215,27 @@ def _month_of(path: str) -> str:
     return path.rstrip("/").rsplit("=", 1)[-1]
 
 
+def stage_facts(warehouse: Warehouse, current: DataFrame, batch: DataFrame, run_time: dt.datetime,
+                version: str) -> tuple[list[str], list[str]]:
+    """Write the facts merged with ``batch`` (one row per key); returns (month folders to publish, those written now).
+
+    Only sale months that hold a batch key now or after the merge are written
+    again.  A table that is not yet kept by month is written whole.
+    """
+    parts = warehouse.parts("fact_sales")
+    reuse, base = [], current
+    if parts is not None:
+        month = F.date_format(F.col("timestamp"), "yyyy-MM").alias("m")
+        old = current.join(batch.select("transaction_id"), "transaction_id", "left_semi").select(month)
+        touched = {r["m"] for r in old.unionByName(batch.select(month)).distinct().collect()}
+        reuse = [p for p in parts if _month_of(p) not in touched]
+        affected = [p for p in parts if _month_of(p) in touched]
+        schema, spark = WAREHOUSE_SCHEMAS["fact_sales"], warehouse.spark
+        base = spark.read.schema(schema).parquet(*affected) if affected else spark.createDataFrame([], schema)
+    merged = merge_ops.upsert(base.withColumn("quantity", F.col("quantity").cast("bigint")), batch, "transaction_id", run_time)
+    return warehouse.stage_by_month("fact_sales", merged, version, reuse)
+
+
 def stage_load(spark: SparkSession, warehouse: Warehouse, current: dict[str, DataFrame], batches: DayBatches,
                run_time: dt.datetime, version: str) -> tuple[dict, dict]:
     """Write the merged tables; returns (folders to publish, folders written by this load).
@@ -225,27 +246,8 @@ def stage_load(spark: SparkSession, warehouse: Warehouse, current: dict[str, Dat
     """
     would_be = would_be_tables(current, batches, run_time)
     staged = warehouse.stage({t: would_be[t] for t in ("dim_products", "dim_customers")}, version)
-    own = dict(staged)
-    parts = warehouse.parts("fact_sales")
-    if parts is None:
-        fact = would_be["fact_sales"]
-        reuse = []
-    else:
-        month = F.date_format(F.col("timestamp"), "yyyy-MM")
-        keys = batches.facts.select("transaction_id")
-        old = current["fact_sales"].join(keys, "transaction_id", "left_semi").select(month.alias("m"))
-        new = batches.facts.select(month.alias("m"))
-        touched = {r["m"] for r in old.unionByName(new).distinct().collect()}
-        reuse = [p for p in parts if _month_of(p) not in touched]
-        affected = [p for p in parts if _month_of(p) in touched]
-        schema = WAREHOUSE_SCHEMAS["fact_sales"]
-        base = (spark.read.schema(schema).parquet(*affected) if affected else spark.createDataFrame([], schema))
-        fact = merge_ops.upsert(base.withColumn("quantity", F.col("quantity").cast("bigint")),
-                                batches.facts, "transaction_id", run_time)
-    all_parts, written = warehouse.stage_by_month("fact_sales", fact, version, reuse)
-    staged["fact_sales"] = all_parts
-    own["fact_sales"] = written
-    return staged, own
+    all_parts, written = stage_facts(warehouse, current["fact_sales"], batches.facts, run_time, version)
+    return {**staged, "fact_sales": all_parts}, {**staged, "fact_sales": written}
 
 
 @dataclass
@@ -407,8 +409,8 @@ def upsert_fact_sales(spark: SparkSession, tables_dir: str, run_date=None, run_t
         log.warning("fact merge refused: %s", conflict)
         return current
     version = new_version(day)
-    staged = wh.stage({"fact_sales": merge_ops.upsert(current, batch, "transaction_id", ts)}, version)
-    wh.commit(staged, version, None, ts, {"kind": "upsert_fact_sales", "day": str(day)})
+    months, _ = stage_facts(wh, current, batch, ts, version)
+    wh.commit({"fact_sales": months}, version, None, ts, {"kind": "upsert_fact_sales", "day": str(day)})
     return wh.read("fact_sales")
 
 

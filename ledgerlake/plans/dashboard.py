@@ -20,11 +20,10 @@ from ledgerlake.config import fresh_folder
 from ledgerlake.operators import enrich as join_ops
 from ledgerlake.operators import metrics
 from ledgerlake.operators import quality
-from ledgerlake.plans import backfill, feeds
-from ledgerlake.plans.common import stored, warehouse
-from ledgerlake.schemas import WAREHOUSE_SCHEMAS
+from ledgerlake.plans.common import feeds, stored, warehouse
+from ledgerlake.plans.feed_load import load_feeds
 from ledgerlake.sources.tables import read_table
-from ledgerlake.sources.warehouse import Warehouse, new_version
+from ledgerlake.sources.warehouse import Warehouse
 
 
 def _facts(spark, tables_dir, start=None, end=None, whole_end_day=False,
@@ -120,13 +119,16 @@ def warehouse_checks(spark: SparkSession, tables_dir: str, warehouse_root: str |
 # --- many report requests at once ---------------------------------------------------------
 
 def request_bounds(ranges: DataFrame) -> DataFrame:
-    """``request_id, start_day, end_day, filtered`` for every report request."""
+    """``request_id, start_day, end_day, filtered`` for every report request.
+
+    A bound that is given but is not a date has a null day; such a range keeps nothing.
+    """
     s, e = bound_day("start_date"), bound_day("end_date")
     return ranges.select(
         "request_id",
         F.when(F.col("start_date").isNotNull(), s).alias("start_day"),
         F.when(F.col("end_date").isNotNull(), e).alias("end_day"),
-    ).withColumn("filtered", F.col("start_day").isNotNull() & F.col("end_day").isNotNull())
+        (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).alias("filtered"))
 
 
 def _with_day(fact: DataFrame) -> DataFrame:
@@ -146,8 +148,9 @@ def request_days(bounds: DataFrame, fact_days: DataFrame, whole_end_day: bool =
         return bounds.sparkSession.createDataFrame([], "request_id bigint, _day date, _midnight_only boolean")
     lo = F.when(F.col("filtered"), F.greatest("start_day", F.lit(lo_day))).otherwise(F.lit(lo_day))
     hi = F.when(F.col("filtered"), F.least("end_day", F.lit(hi_day))).otherwise(F.lit(hi_day))
+    readable = ~F.col("filtered") | (F.col("start_day").isNotNull() & F.col("end_day").isNotNull())
     days = bounds.select("request_id", "filtered", "end_day",
-                         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>")))
+                         F.explode(F.when(readable & (lo <= hi), F.sequence(lo, hi)).otherwise(F.array().cast("array<date>")))
                          .alias("_day"))
     partial = F.lit(False) if whole_end_day else (F.col("filtered") & (F.col("_day") == F.col("end_day")))
     return days.select("request_id", "_day", partial.alias("_midnight_only"))
@@ -233,13 +236,5 @@ def dashboard_bundle(spark: SparkSession, tables_dir: str, warehouse_root: str |
 def loaded_warehouse_dashboard(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Load both feeds into a warehouse, then answer every report request from what the load wrote."""
     root = warehouse_root or fresh_folder(spark, "warehouse")
-    known = stored(spark, tables_dir, "wh_customers").select("customer_id")
-    tables = {"dim_products": backfill.product_dimension_backfill(spark, tables_dir),
-              "dim_customers": known.union(feeds.customer_dimension(spark, tables_dir).select("customer_id")).distinct(),
-              "fact_sales": backfill.feed_backfill(spark, tables_dir)}
-    for name, table in tables.items():
-        missing = {f.name: F.lit(None).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[name].fields if f.name not in table.columns}
-        tables[name] = table.withColumns(missing)
-    target, version = Warehouse(spark, root, tables_dir), new_version()
-    target.commit(target.stage(tables, version), version, None, None, {"kind": "feed_backfill"})
+    load_feeds(Warehouse(spark, root, tables_dir), *feeds(spark, tables_dir))
     return dashboard_bundle(spark, tables_dir, root)

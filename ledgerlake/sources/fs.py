@@ -7,6 +7,7 @@ run has just created.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +40,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, q))
 
 
+def publish(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move a file to a name that must be free; False if another writer has taken it."""
+    jvm = spark.sparkContext._jvm
+    _, p = _fs_and_path(spark, src)
+    _, q = _fs_and_path(spark, dst)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri())
+    rule = jvm.org.apache.hadoop.fs.Options.Rename
+    only_if_free = spark.sparkContext._gateway.new_array(rule, 1)
+    only_if_free[0] = rule.NONE
+    try:
+        context.rename(p, q, only_if_free)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+    return True
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (never call it on a caller's path)."""
     fs, p = _fs_and_path(spark, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.config import fresh_folder
 from ledgerlake.schemas import TABLE_SCHEMAS
 
 
@@ -30,3 +31,10 @@ def register_views(spark: SparkSession, tables_dir: str, names=None) -> None:
     """Register tables as temporary views under their own names."""
     for name in names or TABLE_SCHEMAS:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once to a fresh shared folder and read from there."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

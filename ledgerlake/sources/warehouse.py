@@ -4,7 +4,7 @@ Layout under a warehouse root ``W``::
 
     W/tables/<table>/<version>/                    Parquet files of one table version
     W/tables/fact_sales/<version>/sale_month=M/    facts of one sale month, written by one load
-    W/commits/<version>.json                       commit record naming the versions
+    W/commits/<number>.json                        commit record naming the versions
 
 The fact table is kept by sale month: a load rewrites only the months that
 hold its batch's keys (before or after the merge) and publishes the other
@@ -15,7 +15,8 @@ A load writes the new version of every table it changes into fresh
 folders, then publishes them together by writing one small commit record.
 Readers only follow commit records, so a load that stops before its commit
 leaves the visible warehouse exactly as it was, and the three tables of
-one load always appear together.  Nothing is overwritten in place; a
+one load always appear together.  Commit records are numbered and a number is
+taken once, so of two loads that began from the same state only one can publish.  Nothing is overwritten in place; a
 table is never written over the files it is read from.
 
 With no commit yet, the warehouse is the seed tables it was started from
@@ -145,7 +146,8 @@ class Warehouse:
         Fails if another load has committed since this one first read a table:
         its rows would be lost.  The load can then be run again.
         """
-        current = self.latest_commit()
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.endswith(".json")]
+        current = json.loads(fs.read_text(self.spark, f"{self.root}/commits/{max(names)}")) if names else None
         if self.read_first not in (..., current and current["version"]):
             raise RuntimeError(f"another load has committed {current['version']} since this one began; run it again")
         self.read_first = ...
@@ -164,6 +166,6 @@ class Warehouse:
             record["seed_dir"] = self.seed_dir
         tmp = f"{self.root}/commits/_{version}.tmp"
         fs.write_text(self.spark, tmp, json.dumps(record, sort_keys=True))
-        if not fs.rename(self.spark, tmp, f"{self.root}/commits/{version}.json"):
-            raise RuntimeError(f"could not publish commit {version}")
+        if not fs.publish(self.spark, tmp, f"{self.root}/commits/{len(names) + 1:012d}.json"):
+            raise RuntimeError("another load has committed at the same moment; run this one again")
         return record

@@ -46,10 +46,10 @@ LATEST_SCHEMA = ("transaction_id string, feed_day string, customer_id string, pr
 def feed_stream(spark: SparkSession, tables_dir: str, name: str = "transaction_feed", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The feed read as a file stream, about ``batch_bytes`` per micro-batch.
 
-    The table is every ``<name>*.parquet`` in the folder, each a file or a folder of part files.
+    The table is ``<name>.parquet`` and every ``<name>-<number>.parquet`` in the folder, each a file or a folder of part files.
     """
     return (spark.readStream.schema(TRANSACTION_FEED).option("maxBytesPerTrigger", batch_bytes)
-            .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
+            .parquet(f"{tables_dir.rstrip('/')}/{name}{{.parquet,-[0-9]*.parquet}}"))
 
 
 def clean_stream(stream: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ INGEST_SCHEMA = ("payload_id bigint, channel string, feed_date date, transaction
 
 
 def payload_stream(spark: SparkSession, tables_dir: str, batch_bytes: int = 1 << 30) -> DataFrame:
-    """The uploads read as a file stream: every ``transaction_payloads*.parquet``, a file or a folder of part files."""
+    """The uploads read as a file stream: ``transaction_payloads.parquet`` and every ``transaction_payloads-<number>.parquet``, each a file or a folder of part files."""
     return (spark.readStream.schema(TRANSACTION_PAYLOADS).option("maxBytesPerTrigger", batch_bytes)
-            .parquet(f"{tables_dir.rstrip('/')}/transaction_payloads*.parquet"))
+            .parquet(f"{tables_dir.rstrip('/')}/transaction_payloads{{.parquet,-[0-9]*.parquet}}"))
 
 
 def run_payload_stream(spark: SparkSession, tables_dir: str, root: str) -> str:

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -85,6 +86,26 @@ def test_totals_and_means_are_exact_at_every_size(spark, lines):
     assert metrics.avg_order_value(fact, dim_c).first().avg_order_value == pytest.approx(float(total / len(lines)), rel=1e-15)
 
 
+def test_small_means_are_rounded_once(spark):
+    """Means of random small prices equal the exact fraction, without tolerance."""
+    rng = random.Random(11)
+    sales, want = [], {}
+    for c in range(300):
+        lines = [(f"{rng.uniform(0, 10 ** rng.choice([-4, -1, 1, 6])):.{rng.randrange(2, 9)}f}", rng.randrange(1, 9)) for _ in range(rng.choice([1, 3, 7, 60]))]
+        want[f"c{c}"] = float(sum(Fraction(repr(float(p))) * q for p, q in lines) / len(lines))
+        sales += [(f"{c}-{i}", f"c{c}", "G10", float(p), q) for i, (p, q) in enumerate(lines)]
+    fact = spark.createDataFrame(sales, "transaction_id string, customer_id string, product_id string, price double, quantity int")
+    customers = spark.createDataFrame([(c,) for c in want], "customer_id string")
+    assert {r.customer_id: r.avg_order_value for r in metrics.avg_order_value(fact, customers).collect()} == want
+
+
+def test_huge_amounts_do_not_swallow_others(spark):
+    sales = [("a", "K7", "G10", "1", "1e20", "2024-01-01T00:00:00"), ("b", "K7", "G10", "5", "1", "2024-01-01T00:00:00"),
+             ("c", "K7", "G10", "-1", "1e20", "2024-01-01T00:00:00"), ("d", "K7", "G11", "1", "inf", "2024-01-01T00:00:00")]
+    dim_p, _, fact = _warehouse(spark, sales)
+    assert dict(map(tuple, metrics.revenue_by_category(fact, dim_p).collect())) == {"Tools": 5.0, "Water": float("inf")}
+
+
 def test_unreadable_bound_is_an_error(spark):
     _, _, fact = _warehouse(spark)
     with pytest.raises(ValueError, match="08/03/2024"):
