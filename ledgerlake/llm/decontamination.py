@@ -13,6 +13,8 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,26 @@ def _items(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
     return rows.where("size(words) > 0").withColumns({"plain": plain(F.col("words")), "template": template(F.col("words"))})
 
 
+def _with_telling(items: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``items`` with ``telling``: whether a copy is more than chance.
+
+    Long items always are.  A shorter one is if fewer than one place in all documents
+    would have its words in a row by chance.
+    """
+    short = items.where(F.size("words") < WINDOW).select("plain").distinct()
+    if short.isEmpty():
+        return items.withColumn("telling", F.lit(True))
+    wanted = broadcast_if_small(saved(short.select(F.explode("plain").alias("word")).distinct(), "benchmark"))
+    said = docs.select(tokens(quoted(text).cast("string")).alias("words")).select(plain(F.col("words")).alias("plain"))
+    total = said.agg(F.coalesce(F.sum(F.greatest(F.size("plain"), F.lit(0))), F.lit(0))).first()[0]
+    counts = said.select(F.explode("plain").alias("word")).join(wanted, "word").groupBy("word").agg(F.count("*").alias("n"))
+    places = (short.select("plain", F.explode("plain").alias("word")).join(counts, "word", "left")
+              .groupBy("plain").agg(F.sum(F.log(F.coalesce("n", F.lit(0.5)) / max(1, total))).alias("chance")))
+    common = saved(places.where(F.col("chance") + math.log(max(1, total)) >= 0).select(F.col("plain").alias("common")), "benchmark")
+    return saved(items.join(broadcast_if_small(common), F.col("plain") == F.col("common"), "left")
+                 .withColumn("telling", F.col("common").isNull()).drop("common"), "benchmark")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Benchmark items found in documents: ``text_key, doc_id, item_id, n_words, n_matched, exact``.
@@ -83,7 +105,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     One row for each document and item of which the document holds at least 60 %
     of the words or 13 words, at corresponding places, around a run of 8 equal
     ones (all words, if the item has fewer).  Other numbers, names
-    and units count as held if they are changed consistently.  ``exact`` tells a
+    and units count as held if they are changed consistently.  An item of less than 8
+    words that the corpus would hold by chance, going by the frequency of its words,
+    counts only in a document that says nothing else.  ``exact`` tells a
     verbatim copy from one with other numbers, names or units.  Case and
     punctuation don't count.  Items and documents that are null, empty or
     without a word match nothing.  Rows with the same id and text give one row.
@@ -97,6 +121,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         "item_id", F.xxhash64("words").alias("item_key"), F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")).distinct()
     known = broadcast_if_small(saved(known, "benchmark"))
 
+    items = _with_telling(items, docs, text)
     sizes = [r.n for r in items.select(F.least(F.size("words"), F.lit(WINDOW)).alias("n")).distinct().collect()] or [WINDOW]
     own = docs.select(text_key(quoted(text)).alias("text_key"), quoted(doc_id).alias("doc_id"), quoted(text).cast("string").alias("text"))
     met = (own.select("text_key", tokens(F.col("text")).alias("words"))
@@ -113,6 +138,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     items = items.withColumn("item_key", F.xxhash64("words")).withColumnRenamed("item_id", "item")
     both = placed.join(texts, "text_key").join(
         broadcast_if_small(items), F.col("item_id").eqNullSafe(F.col("item")) & (placed["item_key"] == items["item_key"]))
+    both = both.where(F.col("telling") | (F.size("doc_plain") == F.size("plain")))
     at = lambda column, i: F.when(i + F.col("shift") >= 0, F.get(column, i + F.col("shift")))
     equal = F.filter(F.sequence(F.lit(0), F.size("template") - 1), lambda i: (
         F.get("plain", i) == at("doc_plain", i)) | (F.get("template", i) == at("doc_template", i)))
@@ -146,4 +172,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """The rows of ``docs`` in which :func:`find_leaks` finds no item, with all their columns."""
     leaks = find_leaks(docs, benchmark, doc_id, text, item_id, item_text).select("text_key").distinct()
     found = broadcast_if_small(saved(leaks.select(F.col("text_key").alias("leaked")), "leaks"))
-    return docs.join(found, text_key(quoted(text)) == F.col("leaked"), "left_anti")
+    return docs.join(found, text_key(docs[f"`{text}`"]) == found["leaked"], "left_anti")

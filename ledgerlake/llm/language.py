@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,7 +192,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose language is accepted, with all their columns."""
-    names = docs.columns
-    found = map_texts(docs, names, text, "accepted boolean", lambda: lambda texts: [[model.predict(t)[2] for t in texts]])
-    found = found.toDF(*[str(i) for i in range(len(names) + 1)])  # whatever the columns are called
-    return found.where(F.col(str(len(names)))).drop(str(len(names))).toDF(*names)
+
+    @F.pandas_udf("boolean")
+    def accepted(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: model.predict(t)[2]).astype(bool)
+
+    # Only the text goes through Python; the other columns stay where they are.
+    return docs.where(accepted(quoted(text).cast("string")))

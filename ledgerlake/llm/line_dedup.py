@@ -93,12 +93,13 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES, text: str = "text",
     met = met.join(broadcast_if_small(saved(_not_copied(met, docs, text), "boilerplate")), "key")
     cuts = saved(met.groupBy("text_key").agg(F.collect_set("key").alias("cut_keys")), "boilerplate")
 
+    # Columns are taken from their own table, since docs may have any others.
+    own, names, cuts = docs[f"`{text}`"].cast("string"), docs.columns, broadcast_if_small(cuts)
     every = lines(own)
-    kept = F.filter(every, lambda line: ~F.array_contains("cut_keys", line_key(line)))
+    kept = F.filter(every, lambda line: ~F.array_contains(cuts["cut_keys"], line_key(line)))
     rest = F.array_join(kept, "\n")
-    framed = F.col("cut_keys").isNotNull()
-    names = [c for c in docs.columns]
-    joined = docs.join(broadcast_if_small(cuts).withColumnRenamed("text_key", "cut_text"), text_key(own) == F.col("cut_text"), "left")
+    framed = cuts["cut_keys"].isNotNull()
+    joined = docs.join(cuts, text_key(own) == cuts["text_key"], "left")
     columns = [F.when(framed, rest).otherwise(own).alias(c) if c == text else docs[f"`{c}`"] for c in names]
     if count:
         columns.append(F.when(framed, F.size(every) - F.size(kept)).otherwise(0).alias(count))

@@ -5,8 +5,8 @@ start.  Minima of many universal hash functions, cut into bands, put similar
 texts into common buckets.  In a bucket every text is first compared with one
 hub, the text that meets most others, so a large group costs one comparison for
 each member and not one for each pair.  What the hubs leave apart is then
-compared across the components found so far, without the pairs that shingles of
-their own rule out.  Signatures sort out most candidates, full sets confirm the
+compared across the components found so far, if two texts share one of their rarest
+shingles, which every link needs.  Signatures sort out most candidates, full sets confirm the
 links, and connected components are the groups.
 """
 
@@ -30,8 +30,10 @@ MINIMA = BANDS * ROWS
 #: Equal minima that a pair needs for a full comparison; 6 deviations below what 0.8 gives.
 ALIKE = 0.58
 SHINGLE = 5
+#: Counters for the frequency of shingles; several shingles may share one.
+COUNTERS = 1 << 20
 #: Words remembered by a task.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 class WordHashes(dict):
@@ -180,23 +182,46 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc
 
 
 def _apart(met: DataFrame, parts: DataFrame, docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
-    """Pairs of one bucket that may be linked, but lie in different components so far.
+    """Pairs that may be linked, but lie in different components so far, though a bucket holds both.
 
-    Shingles that no other text of these buckets has cannot be shared, so a text
-    of n shingles with u such ones shares n - u at most.  A link needs
-    ``percent / (100 + percent)`` of both sizes together.
+    Linked texts share so many shingles that they must share one among the first
+    few of each, in any order common to all texts.  The order puts rare shingles
+    first: variants of one text begin with what sets them apart, and meet only if
+    they share that.  A shingle at place p also bounds what a text of n shares, to n - p.
     """
-    labelled = met.join(parts.toDF("id", "least"), "id", "left").select("band", "id", "n", F.coalesce("least", "id").alias("part"))
-    open_ = labelled.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.mode("part").alias("main")).where("p < q")
-    labelled = saved(labelled.join(open_.select("band", "main"), "band"), "buckets")
-    sets = _sets(docs, doc_id, text, saved(labelled.select("id").distinct(), "pairs"))
-    own = (sets.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.max("id").alias("z"))
-           .where("id = z").groupBy("id").agg(F.count("*").alias("u")))
-    most = F.col("n") - F.coalesce("u", F.lit(0))
-    able = labelled.join(own, "id", "left").withColumn("most", most).where(100 * F.col("most") >= percent * F.col("n"))
-    able = saved(able.select("band", "id", "n", "part", "main", "most"), "buckets")
-    x, y = able.where("part <> main").alias("x"), able.alias("y")
-    return x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
+    labelled = met.join(parts.toDF("id", "least"), "id", "left").select("band", "id", F.coalesce("least", "id").alias("part"))
+    open_ = labelled.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
+    wanted = saved(labelled.join(open_.select("band"), "band").select("id", "part").distinct(), "pairs")
+    sets = saved(_sets(docs, doc_id, text, wanted.select("id")), "sets")
+    slot = F.explode(F.transform("shingles", lambda h: F.pmod(h, F.lit(COUNTERS)))).alias("slot")
+    counted = sets.select(slot).groupBy("slot").agg(F.count("*").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counted["slot"]] = counted["n"]
+
+    def begin(batches):
+        for batch in batches:
+            rows, found = [], []
+            for row, s in enumerate(batch.column(1)):
+                s = s.values.to_numpy()
+                order = np.lexsort((s, frequency[s % COUNTERS]))[:len(s) - -(-percent * len(s) // 100) + 1]
+                places = np.flatnonzero(frequency[s[order] % COUNTERS] > 1)
+                rows.append(np.full(len(places), row))
+                found.append(np.stack([s[order[places]], np.full(len(places), len(s)), len(s) - places]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(rows))), *map(pa.array, np.concatenate(found, axis=1))],
+                                                 ["id", "shingle", "n", "most"])
+
+    id_type = sets.schema["id"].dataType.simpleString()
+    first = sets.mapInArrow(begin, f"id {id_type}, shingle bigint, n bigint, most bigint").join(wanted, "id")
+    first = saved(first, "first")
+    met = first.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.mode("part").alias("main")).where("p < q")
+    first = saved(first.join(met.select("shingle", "main"), "shingle"), "first")
+    # Texts meet by size as well: a partner has at least ``percent`` of the size, and ``most`` bounds it from above.
+    size = lambda n: F.floor(F.log(n) / float(np.log(1.03)))
+    sizes = F.sequence(size(F.col("n") * (percent / 100)), size(F.greatest(F.col("most") * ((100 + percent) / percent) - F.col("n"), F.col("n") * (percent / 100)) + 1e-6))
+    x = first.where("part <> main").withColumn("size", F.explode(sizes)).alias("x")
+    y = first.withColumn("size", size(F.col("n"))).alias("y")
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.size") == F.col("y.size")) & (F.col("x.part") != F.col("y.part"))
                   & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
                   & (F.least("x.most", "y.most") * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n")))
                   ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
@@ -207,11 +232,12 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 80, doc_id: str = "do
 
     Of rows that repeat an id one stays; rows without an id all stay.
     """
+    doc_id_name = f"`{doc_id}`"  # columns are taken from their own table, since docs may have any others
     groups = saved(near_duplicate_groups(docs, percent, doc_id, text).select(quoted(doc_id).alias("id"), "kept"), "groups")
     gone = broadcast_if_small(saved(groups.where("not kept").select("id").distinct(), "groups"))
-    kept = docs.join(gone, quoted(doc_id) == F.col("id"), "left_anti")
+    kept = docs.join(gone, docs[doc_id_name] == gone["id"], "left_anti")
     repeated = saved(groups.where("kept and id is not null").groupBy("id").count().where("count > 1").select("id"), "groups")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, quoted(doc_id) == F.col("id"), "left_anti")
-    return once.unionByName(kept.join(repeated, quoted(doc_id) == F.col("id"), "left_semi").dropDuplicates([doc_id]))
+    once = kept.join(repeated, docs[doc_id_name] == repeated["id"], "left_anti")
+    return once.unionByName(kept.join(repeated, docs[doc_id_name] == repeated["id"], "left_semi").dropDuplicates([doc_id]))

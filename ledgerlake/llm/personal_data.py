@@ -21,6 +21,7 @@ KINDS = ("email", "ip", "card", "phone", "address", "account")
 
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+DIGITS = re.compile(r"[0-9]+")
 IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -72,6 +73,8 @@ class PersonalData:
         for last, (size, cue) in self.anchors.iter(text):
             at = last + 1 - size
             if cue == "number":
+                if at >= free[1] and not IP.match(text, at):
+                    free[1] = DIGITS.match(text, at).end()  # no other place in these digits begins an address
                 expand(1, IP, at, lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")))
                 expand(2, CARD, at, lambda s: 16 <= len(d := _digits(s)) <= 19 and luhn(d))
             elif cue == "phone":

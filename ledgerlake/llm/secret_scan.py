@@ -26,7 +26,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: A string that may be a secret, and the words just before it that make it a candidate.
 STRING = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 SENSITIVE = re.compile(r"(?ai:credential|authorization|bearer|private|signature|client|access|auth|key|pwd|pass(?:phrase|code)?)s?"
-                       r"[A-Za-z_]{0,12}[\"']?[ \t]{0,4}[:=]?[ \t]{0,4}[\"']?$")
+                       r"[A-Za-z_]{0,12}[\"']?[ \t]{0,4}[:=]?[ \t]{0,4}[\"']?\Z")
 
 #: What the compressor knows before it sees a text: common identifiers and settings.
 KNOWN = """

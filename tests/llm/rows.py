@@ -22,7 +22,8 @@ def documents(spark: SparkSession, texts: list, **same) -> DataFrame:
 
 def awkward(docs: DataFrame) -> DataFrame:
     """The same documents with extra columns whose names operators might use themselves."""
-    names = ["id", "n", "spans", "ids", "score", "key", "size", "band", "component_id", "kept", "a.b", "line", "t", "pos"]
+    names = ["id", "n", "spans", "ids", "score", "key", "size", "band", "component_id", "kept", "a.b", "line", "t", "pos",
+             "cut_text", "cut_keys", "leaked", "text_key"]
     for name in names:
         docs = docs.selectExpr("*", f"'other' as `{name}`")
     return docs

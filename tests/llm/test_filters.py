@@ -93,6 +93,21 @@ def test_short_items_are_found_at_every_place(spark):
     assert leaks(spark, items, texts) == {(i, i // 9, True) for i in range(len(texts))}
 
 
+def test_common_words_are_no_leak(spark):
+    """Items of one or two everyday words count only in a document of just these words."""
+    rng = random.Random(3)
+    words = "the of and to a in is it on for".split()
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(100)] + ["The!", "in a zebra quagga park", "of the"]
+    assert leaks(spark, ["the", "of the", "zebra quagga"], texts) == {(100, 0, True), (101, 2, True), (102, 1, True)}
+
+
+def test_stages_with_clashing_column_names(spark):
+    docs = awkward(documents(spark, ["a text that stays here", QUESTION, "another text that stays"]))
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string")
+    kept = decontamination.without_leaks(docs, benchmark)
+    assert kept.columns == docs.columns and kept.count() == 2
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     names, left = docs.columns, docs.count()

@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+from ledgerlake.llm import near_duplicates
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.near_duplicates import near_duplicate_groups
 from tests.llm.rows import TEXTS, awkward, documents
@@ -71,3 +72,34 @@ def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(300)] + [(1000, 900), (900, 900)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(chain, "x int, y int")).collect()))
     assert found == {**{i: 0 for i in range(1, 301)}, 1000: 900}
+
+
+def test_pairs_compared_grow_with_a_large_group(spark, monkeypatch):
+    """Variants of one text, most of them just too different to be linked."""
+    compared = []
+
+    def noted(pairs, *rest):
+        compared[-1] += pairs.count()
+        return confirm(pairs, *rest)
+
+    confirm = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", noted)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    for size in (100, 600):
+        texts = []
+        for _ in range(size):
+            copy = list(base)
+            for at in rng.sample(range(150), rng.randrange(1, 6)):
+                copy[at] = f"x{rng.random()}"
+            texts.append(" ".join(copy))
+        compared.append(0)
+        found = near_duplicates.near_duplicate_groups(documents(spark, texts), 85)
+        assert sorted(map(tuple, found.collect())) == groups(texts, 85)
+    assert compared[1] < 12 * compared[0]
+
+
+def test_one_document_of_each_group_stays(spark):
+    docs = awkward(documents(spark, ["a b c d e f", "a b c d e f", "q r s t u v", None]))
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
