@@ -30,8 +30,8 @@ MINIMA = BANDS * ROWS
 #: Equal minima that a pair needs for a full comparison; 6 deviations below what 0.8 gives.
 ALIKE = 0.58
 SHINGLE = 5
-#: Counters for the frequency of shingles; several shingles may share one.
-COUNTERS = 1 << 20
+#: Counters for the frequency of shingles.  Many share one, which still sets apart those of a large group.
+COUNTERS = 1 << 16
 #: Words remembered by a task.
 REMEMBERED = 250_000
 
@@ -204,9 +204,8 @@ def _apart(met: DataFrame, parts: DataFrame, docs: DataFrame, doc_id: str, text:
             for row, s in enumerate(batch.column(1)):
                 s = s.values.to_numpy()
                 order = np.lexsort((s, frequency[s % COUNTERS]))[:len(s) - -(-percent * len(s) // 100) + 1]
-                places = np.flatnonzero(frequency[s[order] % COUNTERS] > 1)
-                rows.append(np.full(len(places), row))
-                found.append(np.stack([s[order[places]], np.full(len(places), len(s)), len(s) - places]))
+                rows.append(np.full(len(order), row))
+                found.append(np.stack([s[order], np.full(len(order), len(s)), len(s) - np.arange(len(order))]))
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(rows))), *map(pa.array, np.concatenate(found, axis=1))],
                                                  ["id", "shingle", "n", "most"])
