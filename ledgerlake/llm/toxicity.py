@@ -29,7 +29,7 @@ DOCS_PER_CLASS, WINDOW = 3000, 4000
 DICTIONARY = 1 << 15
 #: A stem belongs to toxic wording if it is so many times more frequent there than
 #: expected, and so many standard deviations above that.
-EXCESS, SIGNIFICANT = 4, 5
+EXCESS, SIGNIFICANT = 4, 3
 #: Words remembered by a task, and the longest part of one that is compressed at once.
 REMEMBERED, LONGEST = 1_000_000, 40
 #: Lower levels cut a short window into pieces too carelessly to compare it.
@@ -146,15 +146,18 @@ def trained(words: Counter) -> bytes:
         return dictionary(words)
 
 
-def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """Dictionaries from two thirds of the texts, thresholds and weights from the rest."""
+def train(toxic: list[str], ordinary: list[str], odds: float = 1) -> ToxicityModel:
+    """Dictionaries from two thirds of the texts, thresholds and weights from the rest.
+
+    ``odds`` says how much more likely a text is toxic than among the given ones.
+    """
     learn, check = (lambda x: [t for i, t in enumerate(x) if i % 3]), (lambda x: x[::3])
     words = lambda texts: Counter(w for t in texts for w in set(WORD.findall(t.lower())))
     marks = telling(learn(toxic), learn(ordinary))
-    wording = Counter({w: n for w, n in words(learn(toxic)).items() if any(w[:k] in marks for k in range(3, len(w) + 1))})
-    ordinary_part = trained(words(learn(ordinary)))
-    # Toxic texts consist of ordinary wording for the most part, which cancels out only if both dictionaries have it.
-    model = ToxicityModel(ordinary_part + dictionary(wording), ordinary_part)
+    said = words(learn(toxic))
+    # The trainer drops rare words; those that tell most go to the end, where references are shortest.
+    wording = Counter({w: n for w, n in said.items() if any(w[:k] in marks for k in range(3, len(w) + 1))})
+    model = ToxicityModel(trained(said) + dictionary(wording), trained(words(learn(ordinary))))
     if model.distances is None or not check(toxic) or not check(ordinary):
         return ToxicityModel(weights=np.array([-3.0, 0, 0, 0]))
     labels = np.array([1.0] * len(check(toxic)) + [0.0] * len(check(ordinary)))
@@ -166,6 +169,7 @@ def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
         weights, loss = fitted(x, labels)
         if loss < best:
             best, chosen = loss, (least, weights)
+    chosen[1][0] += np.log(odds)
     return ToxicityModel(model.toxic, model.ordinary, *chosen)
 
 
@@ -196,7 +200,10 @@ def labelled_windows(docs: DataFrame, labels: DataFrame, label: str, doc_id: str
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text",
                    per_class: int = DOCS_PER_CLASS) -> ToxicityModel:
     """A model from the rows of ``labels`` (1: toxic, 0: ordinary); without both classes, all texts get one low score."""
-    return train(*labelled_windows(docs, labels, label, doc_id, text, per_class))
+    toxic, ordinary = labelled_windows(docs, labels, label, doc_id, text, per_class)
+    counts = dict(labels.where(quoted(doc_id).isNotNull()).groupBy(quoted(label)).count().collect())
+    drawn = lambda value: min(1, per_class / max(1, counts.get(value, 0)))
+    return train(toxic, ordinary, drawn(0) / drawn(1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, least: float = TOXIC, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from ledgerlake.llm import language, toxicity
+from ledgerlake.llm.queries import toxicity_of_documents
 from tests.llm.rows import TEXTS, awkward, documents
 
 SYLLABLES = {"aa": "ka ti mo re lun".split(), "bb": "schre ung chen ber tz".split(), "cc": "eau lle ion ais qu".split()}
@@ -62,3 +63,12 @@ def test_toxicity_of_unseen_texts_and_word_forms(spark):
 def test_toxicity_without_labels(spark):
     model = toxicity.learn_toxicity(documents(spark, ["a b"]), spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert toxicity.score_toxicity(documents(spark, ["a b", None]), model).where("predicted = 0").count() == 2
+
+
+def test_toxicity_learned_from_few_labels(spark, sf01):
+    """Held-out toxic documents score higher than ordinary ones, though some forty toxic ones are learned from."""
+    found = {r.doc_id: r.score for r in toxicity_of_documents(spark, sf01).where("held_out").collect()}
+    labels = dict(map(tuple, spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic").collect()))
+    toxic, ordinary = ([s for i, s in found.items() if labels.get(i) == value] for value in (1, 0))
+    higher = sum((a > b) + (a == b) / 2 for a in toxic for b in ordinary) / (len(toxic) * len(ordinary))
+    assert len(toxic) > 5 and higher > 0.75
