@@ -32,15 +32,15 @@ def test_dropped_product_keeps_customer_and_price_paid_counts(spark):
 
 def test_catalogue_in_force_picks_latest_file_not_after_day(spark):
     early, late = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
-    catalog = golden.catalog(spark, [("P002", "Old name", "Category B", "200.0")], early).unionByName(
-        golden.catalog(spark, [("P002", "New name", "Category B", "210.0")], late))
-    sale = [("t1", "C001", "P002", "1", "200.0", "2024-01-20T00:00:00")]
+    catalog = golden.catalog(spark, [("G20", "Old name", "Pots", "7.5")], early).unionByName(
+        golden.catalog(spark, [("G20", "New name", "Pots", "8.25")], late))
+    sale = [("t1", "K5", "G20", "1", "7.5", "2024-01-20T00:00:00")]
     feed = golden.feed(spark, sale, dt.date(2024, 1, 31)).unionByName(golden.feed(spark, sale, dt.date(2024, 2, 1))) \
         .unionByName(golden.feed(spark, sale, dt.date(2023, 12, 31)))
     tx = ops.clean_transactions(feed, by_day=True)
     joined = join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), [early, late])
     names = sorted((r.feed_date, r.product_name, r.price) for r in joined.collect())
-    assert names == [(dt.date(2024, 1, 31), "Old name", 200.0), (dt.date(2024, 2, 1), "New name", 200.0)]
+    assert names == [(dt.date(2024, 1, 31), "Old name", 7.5), (dt.date(2024, 2, 1), "New name", 7.5)]
 
 
 def test_wall_clock_values_do_not_shift_with_session_time_zone(spark):

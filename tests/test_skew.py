@@ -20,10 +20,17 @@ def test_salted_join_matches_plain_join(spark):
 def test_salt_spreads_hot_rows(spark):
     big = spark.createDataFrame([(i, "hot") for i in range(4000)], "id long, k string")
     small = spark.createDataFrame([("hot", 1)], "k string, v int")
-    joined = salted_join(big, small, ["k"], buckets=8, broadcast_rows=0)
-    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert joined.count() == 4000
-    assert len(per_task) >= 1
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        per_task = salted_join(big, small, ["k"], buckets=32, broadcast_rows=0).select(F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(per_task) == 4000
+    assert len({r.task for r in per_task}) >= 5
 
 
 def test_small_side_is_broadcast(spark):
