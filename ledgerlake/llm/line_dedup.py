@@ -23,8 +23,9 @@ SITES = 8
 #: (over five standard deviations of 1.04 / 2 ** (LOG_SIZE / 2)).
 LOG_SIZE, ERROR = 10, 0.2
 #: Different texts for each text with a line, from which it is boilerplate rather than part of a copied text.
-#: Texts are compared by DRAWS of their runs of RUN words, drawn by hash, which near copies mostly share.
-DIFFERENT, RUN, DRAWS = 1 / 3, 3, 16
+#: Texts are compared by DRAWS of their runs of RUN words, drawn by hash, which near copies mostly share: two texts with
+#: a ninth of their runs to themselves have a similarity of 0.8.
+DIFFERENT, RUN, DRAWS = 1 / 9, 3, 32
 
 
 def lines(text: Column) -> Column:
@@ -81,8 +82,8 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES, text: str = "text",
 
     All rows and columns stay; ``count`` names a further column for the number of
     lines cut.  Lines of a text that was copied to many sites, also with small
-    changes, stay.  Others are cut whatever their share of a document, so one of nothing
-    but boilerplate becomes empty.  Null and empty texts stay as they are, line
+    changes (a similarity of 0.8 or more), stay.  Others are cut, also from pages with only
+    a few words of their own, and a document of nothing but boilerplate becomes empty.  Null and empty texts stay as they are, line
     breaks between the remaining lines too.
     """
     common = broadcast_if_small(saved(boilerplate_lines(docs, sites, text, site).select("key"), "boilerplate"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from ledgerlake.llm import decontamination, line_dedup
 from tests.llm.rows import SCHEMA, TEXTS, awkward, documents
@@ -36,9 +38,10 @@ def test_lines_on_many_sites_are_cut(spark):
     assert line_dedup.remove_boilerplate(docs.where("false")).count() == 0
 
 
-def test_short_pages_lose_their_boilerplate_and_copies_stay(spark):
+@pytest.mark.parametrize("n_words", [4, 8, 16])
+def test_short_pages_lose_their_boilerplate_and_copies_stay(spark, n_words):
     header = "a long header that stands on every page of all of these sites\nand its second line with many more words"
-    own = [" ".join(f"{chr(97 + k)}{i}" for k in range(16)) for i in range(40)]
+    own = [" ".join(f"{chr(97 + k)}{i}" for k in range(n_words)) for i in range(40)]
     article = "\n".join(" ".join(f"word{n}of{k}" for k in range(12)) for n in range(8))
     texts = [f"{header}\n{t}" for t in own] + [article] * 10 + [f"{article}\nseen {i}" for i in range(30)]
     docs = spark.createDataFrame([(i, t, "en", f"site{i % 10}", 0) for i, t in enumerate(texts)], SCHEMA)
