@@ -1,13 +1,18 @@
-"""Questions about time: product versions, discounts against the list price in force, customers who return."""
+"""Questions about time: product versions, discounts against the list price in force, customers who
+return or buy most, and how late sales restate closed months."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.config import fresh_folder
 from ledgerlake.operators import metrics
+from ledgerlake.operators.cleaning import file_dates
 from ledgerlake.plans import backfill
-from ledgerlake.schemas import PRODUCT_COLUMNS
+from ledgerlake.schemas import PRODUCT_COLUMNS, TRANSACTION_COLUMNS
 from ledgerlake.sources.tables import read_table
 
 VALUES = PRODUCT_COLUMNS[1:]
@@ -78,3 +83,81 @@ def retention(facts: DataFrame) -> DataFrame:
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention of the customers of stored and loaded sales."""
     return retention(backfill.feed_backfill(spark, tables_dir))
+
+
+def _finite(price: str = "price") -> Column:
+    """The price, or null if it is infinite or not a number."""
+    return F.when(F.abs(price) < float("inf"), F.col(price))
+
+
+SCORES = {"recency_score": "last_purchase", "frequency_score": "purchases", "money_score": "revenue"}
+
+
+def segments(facts: DataFrame) -> DataFrame:
+    """Customers with three scores from 1 to 5: how recently, how often and for how much they bought.
+
+    Columns: ``customer_id, last_purchase, purchases, revenue`` and the :data:`SCORES`.
+    A score is one more than the number of whole fifths of all customers with a smaller
+    value, so equal values score the same.  Purchases without a customer are left out;
+    those without a finite price and a quantity add nothing to the revenue.
+
+    Where a score rises depends on four values of the sorted measure, which are looked up
+    exactly; no task sorts all customers.
+    """
+    totals = (facts.where("customer_id is not null").groupBy("customer_id")
+              .agg(F.to_date(F.max("timestamp")).alias("last_purchase"), F.count("*").alias("purchases"), *metrics.exact_sum_parts(_finite()))
+              .select("customer_id", "last_purchase", "purchases", F.coalesce(metrics.exact_total(), F.lit(0.0)).alias("revenue")))
+    folder = fresh_folder(facts.sparkSession, "segments")
+    totals.write.parquet(folder)
+    totals = facts.sparkSession.read.schema(totals.schema).parquet(folder)
+    n = totals.count()
+    ranks = [-(-n * fifth // 5) - 1 for fifth in range(1, 5)] if n else []
+    scores = []
+    for name, measure in SCORES.items():
+        value = (F.unix_date(measure) if measure == "last_purchase" else F.col(measure)).cast("double")
+        steps = metrics.order_statistics(totals.select(value.alias("v")), "v", ranks) if n else {}
+        scores.append(sum((F.when(value > steps[r], 1).otherwise(0) for r in ranks), F.lit(1)).cast("int").alias(name))
+    return totals.select("*", *scores)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the customers of stored and loaded sales."""
+    return segments(backfill.feed_backfill(spark, tables_dir))
+
+
+def month_closes(stored: DataFrame, accepted: DataFrame, closes: list[dt.date]) -> DataFrame:
+    """Figures of every sale month as the facts stood at each close: ``close_month, sale_month, sales, units, revenue``.
+
+    ``accepted`` are the merged rows of every feed file with their ``feed_date``, ``closes``
+    the first days of the months with a file.  Each version of a sale counts from the close
+    of its month until a later version replaces it, maybe in another sale month.  Versions
+    are summed by the closes between which they hold before they are spread over these, so
+    the spread rows depend on the number of months, not of sales.
+    """
+    values = TRANSACTION_COLUMNS[1:]
+    monthly = (accepted.groupBy("transaction_id", F.trunc("feed_date", "month").alias("since"))
+               .agg(F.max_by(F.struct(*values), "feed_date").alias("v")).select("transaction_id", "since", "v.*"))
+    states = stored.select(*TRANSACTION_COLUMNS, F.lit(None).cast("date").alias("since")).unionByName(monthly)
+    time = Window.partitionBy("transaction_id").orderBy(F.col("since").asc_nulls_first())
+    months = F.array(*[F.lit(c) for c in closes]).cast("array<date>")
+    place = lambda month: F.array_position(months, month).cast("int")
+    held = states.withColumns({"first": F.coalesce(place(F.col("since")), F.lit(1)),
+                               "last": F.coalesce(place(F.lead("since").over(time)) - 1, F.lit(len(closes)))})
+    sums = (held.where("first <= last").groupBy("first", "last", F.trunc("timestamp", "month").alias("sale_month"))
+            .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), *metrics.exact_sum_parts(_finite())))
+    spread = sums.withColumn("close_month", F.explode(F.slice(months, F.col("first"), F.col("last") - F.col("first") + 1)))
+    out = spread.groupBy("close_month", "sale_month").agg(
+        F.sum("sales").alias("sales"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"), *metrics.merge_sum_parts())
+    return out.select("close_month", "sale_month", "sales", "units", F.coalesce(metrics.exact_total(), F.lit(0.0)).alias("revenue"))
+
+
+def month_close_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late and corrected sales of the feed restate closed months."""
+    feed = read_table(spark, tables_dir, "transaction_feed")
+    root = fresh_folder(spark, "month_close")
+    backfill.feed_backfill(spark, tables_dir, root)
+    closes = sorted({day.replace(day=1) for day in file_dates(feed)})
+    stored = read_table(spark, tables_dir, "wh_fact_sales")
+    rows = backfill.Replay(spark, root).rows()
+    accepted = stored.withColumn("feed_date", F.current_date()).where("false") if rows is None else rows.where("reason is null")
+    return month_closes(stored, accepted, closes)
