@@ -34,6 +34,11 @@ def line_amount(price="price", quantity="quantity") -> Column:
     return p * q.cast("double")
 
 
+def finite(price: str = "price") -> Column:
+    """The price, or null if it is infinite or not a number."""
+    return F.when(F.abs(price) < float("inf"), F.col(price))
+
+
 def exact_sum_parts(price="price", quantity="quantity", prefix="_amt") -> list[Column]:
     """Partial aggregates from which an exact total (and mean) is rebuilt.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.config import fresh_folder
@@ -85,11 +85,6 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention(backfill.feed_backfill(spark, tables_dir))
 
 
-def _finite(price: str = "price") -> Column:
-    """The price, or null if it is infinite or not a number."""
-    return F.when(F.abs(price) < float("inf"), F.col(price))
-
-
 SCORES = {"recency_score": "last_purchase", "frequency_score": "purchases", "money_score": "revenue"}
 
 
@@ -105,7 +100,7 @@ def segments(facts: DataFrame) -> DataFrame:
     exactly; no task sorts all customers.
     """
     totals = (facts.where("customer_id is not null").groupBy("customer_id")
-              .agg(F.to_date(F.max("timestamp")).alias("last_purchase"), F.count("*").alias("purchases"), *metrics.exact_sum_parts(_finite()))
+              .agg(F.to_date(F.max("timestamp")).alias("last_purchase"), F.count("*").alias("purchases"), *metrics.exact_sum_parts(metrics.finite()))
               .select("customer_id", "last_purchase", "purchases", F.coalesce(metrics.exact_total(), F.lit(0.0)).alias("revenue")))
     folder = fresh_folder(facts.sparkSession, "segments")
     totals.write.parquet(folder)
@@ -144,7 +139,7 @@ def month_closes(stored: DataFrame, accepted: DataFrame, closes: list[dt.date])
     held = states.withColumns({"first": F.coalesce(place(F.col("since")), F.lit(1)),
                                "last": F.coalesce(place(F.lead("since").over(time)) - 1, F.lit(len(closes)))})
     sums = (held.where("first <= last").groupBy("first", "last", F.trunc("timestamp", "month").alias("sale_month"))
-            .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), *metrics.exact_sum_parts(_finite())))
+            .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), *metrics.exact_sum_parts(metrics.finite())))
     spread = sums.withColumn("close_month", F.explode(F.slice(months, F.col("first"), F.col("last") - F.col("first") + 1)))
     out = spread.groupBy("close_month", "sale_month").agg(
         F.sum("sales").alias("sales"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"), *metrics.merge_sum_parts())
