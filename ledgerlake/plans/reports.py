@@ -3,9 +3,8 @@
 ``report_export`` writes the four dashboard results for one date range as
 one UTF-8 CSV report in sections (name line, header line, rows, then a
 blank line pair), in the fixed order top products, average order value,
-revenue by category, daily units.  The rows are computed by Spark; the
-single report file is written by one task from the already aggregated
-rows, ordered by a global sort, and moved to the requested path.
+revenue by category, daily units.  It is one file, or a folder of ordered
+parts if one task would take too long to write it.
 
 ``sql_query`` runs caller SQL over the stored tables, binding the two
 dates as named parameters only when both are given.
@@ -71,16 +70,27 @@ def _lines(rows: DataFrame) -> DataFrame:
     return body.unionByName(head)
 
 
-def write_report(spark: SparkSession, rows: DataFrame, output_path: str) -> str:
-    """Write the sectioned CSV report as one UTF-8 file at ``output_path``."""
+PLACE = ["section_no", "_kind", "_o", "_l"]
+
+
+def write_report(spark: SparkSession, rows: DataFrame, output_path: str, in_parts: bool = False) -> str:
+    """Write the sectioned CSV report as one new UTF-8 file at ``output_path``.
+
+    One task sorts and writes it.  ``in_parts`` is for reports with very many customers:
+    ``output_path`` is then a folder, each task writes one range of the sorted lines, and
+    the part files in the order of their names are the report.
+    """
+    if fs.exists(spark, output_path):
+        raise FileExistsError(output_path)
+    lines = _lines(rows)
+    if in_parts:
+        lines.orderBy(*PLACE).select("line").write.text(output_path)
+        return output_path
     tmp = f"{output_path}.parts-{fresh_folder(spark, 'report').rsplit('/', 1)[-1]}"
-    (_lines(rows).orderBy("section_no", "_kind", "_o", "_l").select("line")
-     .coalesce(1).write.mode("errorifexists").option("encoding", "UTF-8").text(tmp))
+    lines.repartition(1).sortWithinPartitions(*PLACE).select("line").write.text(tmp)
     part = [n for n in fs.list_names(spark, tmp) if n.startswith("part-")]
     if len(part) != 1:
         raise RuntimeError(f"expected one report part in {tmp}, found {part}")
-    if fs.exists(spark, output_path):
-        raise FileExistsError(output_path)
     if not fs.rename(spark, f"{tmp}/{part[0]}", output_path):
         raise RuntimeError(f"could not move the report to {output_path}")
     fs.remove_own(spark, tmp)
@@ -88,11 +98,11 @@ def write_report(spark: SparkSession, rows: DataFrame, output_path: str) -> str:
 
 
 def report_export(spark: SparkSession, tables_dir: str, start=None, end=None,
-                  output_path: str | None = None) -> DataFrame:
-    """Write the sectioned report for one range; returns its rows."""
+                  output_path: str | None = None, in_parts: bool = False) -> DataFrame:
+    """Write the sectioned report for one range (see :func:`write_report`); returns its rows."""
     rows = report_rows(spark, tables_dir, start, end)
     path = output_path or f"{fresh_folder(spark, 'report')}/dashboard_report.csv"
-    write_report(spark, rows, path)
+    write_report(spark, rows, path, in_parts)
     return rows.orderBy("section_no", F.coalesce("_order", F.lit(0.0)), "label").drop("_order")
 
 

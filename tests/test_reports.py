@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from ledgerlake.plans import dashboard, reports
 
 
@@ -19,6 +21,22 @@ def test_report_export_file(spark, sf001, scratch_dir):
     assert per_section["top_products"] == len(top)
 
 
+def test_report_in_ordered_parts(spark, sf001, scratch_dir):
+    whole, parts = os.path.join(scratch_dir, "report.csv"), os.path.join(scratch_dir, "parts")
+    reports.report_export(spark, sf001, output_path=whole)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        reports.report_export(spark, sf001, output_path=parts, in_parts=True)
+    finally:
+        spark.conf.unset(setting)
+    texts = [open(os.path.join(parts, name), encoding="utf-8").read() for name in sorted(os.listdir(parts)) if name.startswith("part-")]
+    assert "".join(texts) == open(whole, encoding="utf-8").read()
+    assert sum(text != "" for text in texts) > len(reports.SECTION_ORDER)
+    with pytest.raises(FileExistsError):
+        reports.report_export(spark, sf001, output_path=whole)
+
+
 def test_sql_query_binds_dates_only_when_both_given(spark, sf001):
     query = "SELECT DISTINCT MONTH(f.timestamp) AS month FROM fact_sales f WHERE {date_range}"
     months = lambda **bounds: {r.month for r in reports.sql_query(spark, sf001, query, **bounds).collect()}
