@@ -22,10 +22,9 @@ SITES = 8
 #: Size of a sketch as a power of two, and the relative error beyond which its estimate decides alone
 #: (over five standard deviations of 1.04 / 2 ** (LOG_SIZE / 2)).
 LOG_SIZE, ERROR = 10, 0.2
-#: Different texts for each text with a line, from which it is boilerplate rather than part of a copied text.
-#: Texts are compared by DRAWS of their runs of RUN words, drawn by hash, which near copies mostly share: two texts with
-#: a ninth of their runs to themselves have a similarity of 0.8.
-DIFFERENT, RUN, DRAWS = 1 / 9, 3, 32
+#: Share of runs of RUN words that the texts with a line must have to themselves, or it is part of a copied text:
+#: two texts with a ninth each have a similarity of 0.8.  The DRAWN runs of the least hashes stand for a text.
+DIFFERENT, RUN, DRAWN = 1 / 9, 3, 32
 
 
 def lines(text: Column) -> Column:
@@ -68,12 +67,12 @@ def _not_copied(met: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     own = docs.select(text_key(quoted(text)).alias("text_key"), quoted(text).cast("string").alias("text"))
     own = own.join(broadcast_if_small(saved(met.select("text_key").distinct(), "lines")), "text_key", "left_semi")
     runs = own.select("text_key", F.split("text", r"\s+").alias("words")).select("text_key", windows(F.col("words"), RUN)["hash"].alias("runs"))
-    # The least value after a flip of random bits is another run for each draw.
-    draw = lambda i: F.xxhash64(F.lit(i), F.array_min(F.transform("runs", lambda h: h.bitwiseXOR(F.xxhash64(F.lit(i))))))
-    drawn = saved(runs.select("text_key", F.array(*[draw(i) for i in range(DRAWS)]).alias("drawn")).distinct(), "lines")
-    counts = (met.join(drawn, "text_key").select("key", F.explode("drawn").alias("run"))
-              .groupBy("key").agg(F.count("*").alias("n"), F.count_distinct("run").alias("different")))
-    return counts.where(F.col("different") >= DIFFERENT * F.col("n")).select("key")
+    drawn = saved(runs.select("text_key", F.slice(F.sort_array(F.array_distinct("runs")), 1, DRAWN).alias("drawn")).distinct(), "lines")
+    counts = (met.join(drawn, "text_key").select("key", (1 / F.size("drawn")).alias("part"), F.explode("drawn").alias("run"))
+              .groupBy("key").agg(F.count("*").alias("n"), F.count_distinct("run").alias("different"), F.sum("part").alias("texts")))
+    # Copies of one text have as many different runs as one of them.
+    one = F.col("n") / F.col("texts")
+    return counts.where(F.col("different") - one >= DIFFERENT * (F.col("n") - one)).select("key")
 
 
 def remove_boilerplate(docs: DataFrame, sites: int = SITES, text: str = "text", site: str = "source",

@@ -43,7 +43,9 @@ def test_short_pages_lose_their_boilerplate_and_copies_stay(spark, n_words):
     header = "a long header that stands on every page of all of these sites\nand its second line with many more words"
     own = [" ".join(f"{chr(97 + k)}{i}" for k in range(n_words)) for i in range(40)]
     article = "\n".join(" ".join(f"word{n}of{k}" for k in range(12)) for n in range(8))
-    texts = [f"{header}\n{t}" for t in own] + [article] * 10 + [f"{article}\nseen {i}" for i in range(30)]
+    eight = article.replace("word", "term")
+    texts = ([f"{header}\n{t}" for t in own] + [article] * 10 + [f"{article}\nseen {i}" for i in range(30)]
+             + [f"{eight}\nseen {i}" for i in range(8)])
     docs = spark.createDataFrame([(i, t, "en", f"site{i % 10}", 0) for i, t in enumerate(texts)], SCHEMA)
     assert all(len(t) < len(header) for t in own)
     found = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
