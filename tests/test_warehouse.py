@@ -2,13 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import merge
+from ledgerlake.operators import merge, quality
 from ledgerlake.plans import daily_load
-from ledgerlake.schemas import CLEAN_PRODUCTS, CLEAN_TRANSACTIONS, DIM_CUSTOMERS, DIM_PRODUCTS
+from ledgerlake.schemas import CLEAN_PRODUCTS, CLEAN_TRANSACTIONS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import read_table
+from tests import golden
 
 T0, T1 = dt.datetime(2023, 5, 1), dt.datetime(2024, 8, 4)
 BUSY_DAY = dt.date(2024, 5, 15)
@@ -171,3 +173,19 @@ def test_second_load_rewrites_only_touched_months(spark, sf001, scratch_dir):
     reused = set(first_parts) & set(second_parts)
     assert reused and len(reused) < len(second_parts)
     assert _facts(wh.read("fact_sales")) == expected
+
+
+def test_a_returned_sale_is_loaded_and_reported(spark, scratch_dir, caplog):
+    """Made-up day whose only sale has a quantity of -1, which cleaning accepts and a warehouse check reports."""
+    day = dt.date(2024, 5, 3)
+    tables = {"catalog_feed": golden.catalog(spark, golden.CATALOG_ROWS[:2], dt.date(2024, 5, 1)),
+              "transaction_feed": golden.feed(spark, [("back", "K7", "G11", "-1", "2.0", "2024-05-02T09:00:00")], day),
+              "wh_products": spark.createDataFrame([], DIM_PRODUCTS), "wh_customers": spark.createDataFrame([], DIM_CUSTOMERS),
+              "wh_fact_sales": spark.createDataFrame([], FACT_SALES)}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    summary = {r.table_name: (r.batch_rows, r.inserted, r.written) for r in daily_load.daily_etl_run(spark, scratch_dir, day).collect()}
+    assert summary["fact_sales"] == (1, 1, True) and summary["dim_customers"] == (1, 1, True)
+    assert "fact_sales.quantity min: -1.0, failed" in caplog.text
+    with pytest.raises(quality.CheckFailed):
+        daily_load.daily_etl_run(spark, scratch_dir, day, fail_on_check_failure=True)
