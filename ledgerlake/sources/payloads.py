@@ -4,8 +4,8 @@ Spark's JSON reader is lenient (it accepts single quotes, ``NaN``, text
 after the value, and wraps a lone object as an array) and rewrites number
 text (``1e1`` becomes ``10.0``).  Deciding whether an upload is valid JSON
 and keeping each number's text as written therefore uses a strict parser:
-Python's standard ``json`` module in an Arrow-batched pandas UDF, applied
-per upload on the executors.  The UDF only splits one payload into its
+Python's standard ``json`` module over Arrow batches, applied
+per upload on the executors.  It only splits one payload into its
 elements; cleaning, typing and deduplication stay in Spark expressions.
 """
 
@@ -16,11 +16,12 @@ import sys
 import json
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlake.schemas import TRANSACTION_COLUMNS
 
@@ -35,6 +36,7 @@ PARSED = T.StructType([
     T.StructField("elements", T.ArrayType(ELEMENT)),
 ])
 
+UPLOAD_KEYS = ["payload_id", "feed_date", "channel"]
 STATUS_OK, STATUS_NOT_JSON, STATUS_NOT_ARRAY = "ok", "not_json", "not_array"
 
 
@@ -121,35 +123,45 @@ def split_payload(text):
     return STATUS_OK, rows
 
 
-@F.pandas_udf(PARSED)
-def _parse_payloads(texts: pd.Series) -> pd.DataFrame:
-    parsed = [split_payload(t) for t in texts]
-    return pd.DataFrame({"status": [p[0] for p in parsed], "elements": [p[1] for p in parsed]})
+#: Uploads parsed at once, so that a worker never holds the elements of a whole Arrow batch.
+UPLOADS_AT_ONCE = 64
 
 
-#: Marked so that the optimizer keeps one evaluation per upload instead of copying the call.
-_parse_once = _parse_payloads.asNondeterministic()
+def parsed_parts(batches, names: list[str], kind: pa.DataType, parse):
+    """Record batches whose last column, the payload text, is replaced by its parse, a few uploads at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, UPLOADS_AT_ONCE):
+            *kept, texts = batch.slice(at, UPLOADS_AT_ONCE).columns
+            yield pa.RecordBatch.from_arrays([*kept, pa.array([parse(t) for t in texts.to_pylist()], kind)], names)
 
 
-def parse_payload(payload: Column) -> Column:
-    """Struct ``(status, elements)`` for a payload column."""
-    return _parse_once(payload)
+def _map_payloads(uploads: DataFrame, keep: list[str], kind: T.StructType, parse) -> DataFrame:
+    """The columns ``keep`` of every upload and, as ``_parsed``, what ``parse`` makes of its payload text."""
+    schema = T.StructType([*uploads.select(*keep).schema.fields, T.StructField("_parsed", kind)])
+    made, names = to_arrow_schema(schema).field("_parsed").type, schema.names
+    return uploads.select(*keep, F.col("payload").alias("_text")).mapInArrow(lambda batches: parsed_parts(batches, names, made, parse), schema)
 
 
-def with_parsed(uploads: DataFrame) -> DataFrame:
-    return uploads.withColumn("_parsed", parse_payload(F.col("payload")))
+def with_parsed(uploads: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Uploads (all columns or those in ``keep``) with ``_parsed``, the status and elements of the payload."""
+    return _map_payloads(uploads, keep or uploads.columns, PARSED, lambda text: dict(zip(PARSED.names, split_payload(text))))
+
+
+def with_status(uploads: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of the uploads with ``_parsed``, which has only the status: no element leaves the worker."""
+    return _map_payloads(uploads, keep, T.StructType([PARSED["status"]]), lambda text: {"status": split_payload(text)[0]})
 
 
 def json_array_scan(uploads: DataFrame, parsed: bool = False) -> DataFrame:
     """One row per object of each valid upload: ``payload_id, position`` and the six fields as text."""
-    p = uploads if parsed else with_parsed(uploads)
+    p = uploads if parsed else with_parsed(uploads, UPLOAD_KEYS)
     ok = p.where(F.col("_parsed.status") == STATUS_OK)
-    return ok.select("payload_id", "feed_date", "channel", F.inline("_parsed.elements"))
+    return ok.select(*UPLOAD_KEYS, F.inline("_parsed.elements"))
 
 
 def payload_quarantine(uploads: DataFrame, parsed: bool = False, keep_payload: bool = False) -> DataFrame:
     """Uploads that are not one JSON array: ``payload_id, feed_date, channel, reason`` (and the payload)."""
-    p = uploads if parsed else with_parsed(uploads)
+    payload = ["payload"] if keep_payload else []
+    p = uploads if parsed else with_status(uploads, UPLOAD_KEYS + payload)
     bad = p.where(F.col("_parsed.status") != STATUS_OK)
-    cols = ["payload_id", "feed_date", "channel", F.col("_parsed.status").alias("reason")]
-    return bad.select(*cols, *(["payload"] if keep_payload else []))
+    return bad.select(*UPLOAD_KEYS, F.col("_parsed.status").alias("reason"), *payload)

@@ -1,9 +1,10 @@
 """Upload parsing: strict JSON, numbers kept as written, quarantine, batch and stream ingest."""
 
+import pyarrow as pa
 import pytest
 
 from ledgerlake.plans import payloads as plans
-from ledgerlake.sources.payloads import split_payload
+from ledgerlake.sources.payloads import UPLOADS_AT_ONCE, parsed_parts, split_payload
 from ledgerlake.streaming import payload_stream
 
 
@@ -76,3 +77,12 @@ def test_streams_read_tables_of_part_files(spark, sf001, scratch_dir):
         one, parts = (sorted(map(str, query(spark, d, os.path.join(scratch_dir, f"{k}{i}")).collect()))
                       for i, d in enumerate((sf001, os.path.join(scratch_dir, "tables"))))
         assert one == parts and one
+
+
+def test_few_uploads_are_parsed_at_once():
+    """A part is handed on before the next one is parsed, however many uploads a batch holds."""
+    seen = []
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(["[]"] * 1000)], ["payload_id", "_text"])
+    parts = parsed_parts([batch], ["payload_id", "status"], pa.string(), lambda text: seen.append(text) or split_payload(text)[0])
+    assert next(parts).num_rows == len(seen) == UPLOADS_AT_ONCE
+    assert [i for part in parts for i in part.column(0).to_pylist()] == list(range(UPLOADS_AT_ONCE, 1000))
