@@ -124,7 +124,12 @@ FACT_VALUE_COLUMNS = TRANSACTION_COLUMNS[1:]
 
 
 def with_fact_reasons(batch: DataFrame) -> DataFrame:
-    """Distinct fact rows with ``feed_date`` and the ``reason`` each is set aside for (null when accepted)."""
+    """The distinct rows of a fact batch with ``feed_date`` and the ``reason`` each is set aside for (null when accepted).
+
+    Rows are dealt out by ``transaction_id`` once, which also serves the repeat test,
+    the count of versions and later steps by that key, such as :func:`latest_versions`.
+    """
+    batch = batch.repartition("transaction_id").distinct()
     q = F.col("quantity")
     long_id = F.lit(False)
     for c in ("transaction_id", "customer_id", "product_id"):
@@ -136,13 +141,17 @@ def with_fact_reasons(batch: DataFrame) -> DataFrame:
     return batch.withColumn("reason", reason)
 
 
-def fact_replay_rows(catalog: DataFrame, feed: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
-    """The fact batch of each of ``days`` (default: all) with the reason a row is set aside (null when accepted)."""
+def fact_replay_rows(catalog: DataFrame, feed: DataFrame, days: list[dt.date] | None = None, products: DataFrame | None = None) -> DataFrame:
+    """The fact batch of each of ``days`` (default: all) with the reason a row is set aside (null when accepted).
+
+    Repeats of a record go after the join to the catalogue, together with those that the join makes.
+    ``products`` are the clean rows of the catalogue files, if they are at hand.
+    """
     day_feed = ops.feed_days(feed, days)
-    tx = ops.clean_transactions(day_feed, by_day=True)
-    sales = join_ops.enrich_sales(tx, ops.clean_products(catalog, by_file=True), ops.file_dates(catalog),
-                                  raw_feed=day_feed)
-    return with_fact_reasons(sales.select(*TRANSACTION_COLUMNS, "feed_date").distinct())
+    tx = ops.typed_transactions(day_feed)
+    products = ops.clean_products(catalog, by_file=True) if products is None else products
+    sales = join_ops.enrich_sales(tx, products, ops.file_dates(catalog), raw_feed=day_feed)
+    return with_fact_reasons(sales.select(*TRANSACTION_COLUMNS, "feed_date"))
 
 
 def feed_backfill(spark: SparkSession, tables_dir: str, work_root: str | None = None,

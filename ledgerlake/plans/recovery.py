@@ -27,7 +27,7 @@ def restore_facts(spark: SparkSession, snapshot_root: str, warehouse_root: str |
     with the rules of the feed backfill.
     """
     sales = lake.read_all_snapshots(spark, snapshot_root, "sales", CLEAN_TRANSACTIONS)
-    rows = backfill.with_fact_reasons(sales.select(*TRANSACTION_COLUMNS, "feed_date").distinct())
+    rows = backfill.with_fact_reasons(sales.select(*TRANSACTION_COLUMNS, "feed_date"))
     latest = backfill.latest_versions(rows.where("reason is null"), "transaction_id", TRANSACTION_COLUMNS[1:])
     target, version = Warehouse(spark, warehouse_root or fresh_folder(spark, "warehouse")), new_version()
     now = dt.datetime.now().replace(microsecond=0)

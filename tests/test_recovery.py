@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlake.operators import cleaning as ops
 from ledgerlake.plans import backfill, feeds, recovery
-from ledgerlake.schemas import CLEAN_TRANSACTIONS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
+from ledgerlake.schemas import CLEAN_TRANSACTIONS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, TRANSACTION_COLUMNS
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.warehouse import Warehouse
@@ -36,6 +36,14 @@ def test_snapshots_are_replayed_by_date_and_keep_odd_values(spark, scratch_dir):
     assert sorted(map(tuple, recovery.restore_facts(spark, scratch_dir).collect())) == [("k", "", "P,1", 2, float("inf"), T), ("mark", None, "", 2, 1.0, T)]
 
 
+def test_rows_move_once_from_snapshots_to_latest_versions(spark):
+    batch = spark.range(10).selectExpr("cast(id as string) transaction_id", "'C' customer_id", "'P' product_id", "id quantity", "1.0D price",
+                                       "timestamp_ntz'2024-08-01' timestamp", "date'2024-08-01' feed_date")
+    latest = backfill.latest_versions(backfill.with_fact_reasons(batch).where("reason is null"), "transaction_id", TRANSACTION_COLUMNS[1:])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_snapshot_is_not_replaced(spark, scratch_dir):
     day, sales = dt.date(2024, 1, 2), spark.createDataFrame([(1, dt.date(2024, 1, 2))], "x int, feed_date date")
     lake.write_daily_snapshots(sales, scratch_dir, "sales", [day, dt.date(2024, 1, 3)])
