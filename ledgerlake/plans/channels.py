@@ -56,7 +56,7 @@ def load_channels(target: Warehouse, catalog: DataFrame, feed: DataFrame, upload
     columns = [*TRANSACTION_COLUMNS, "feed_date", "channel"]
     records = (feed.withColumn("channel", F.lit(FEED)).select(*columns)
                .unionByName(payloads.json_array_scan(parsed, parsed=True).select(*columns)))
-    _, sales = load_feeds(target, catalog, records, "channel_load")
+    _, sales = load_feeds(target, catalog, records, "channel_load", keep_rows=True)
     sent, version = written(with_channels(sales, records), "sent"), new_version()
     payloads.payload_quarantine(parsed, parsed=True, keep_payload=True).write.parquet(f"{target.root}/quarantine/{version}")
     sent.where("reason is not null").write.parquet(f"{target.root}/set_aside/{version}")

@@ -30,17 +30,22 @@ from ledgerlake.sources.warehouse import Warehouse, new_version
 ACCOUNT = ["records", "rejected", "clean_rows", "unmatched", "set_aside", "inserted", "updated"]
 
 
-def load_feeds(target: Warehouse, catalog: DataFrame, feed: DataFrame, kind: str = "feed_load") -> tuple[DataFrame, DataFrame]:
+def load_feeds(target: Warehouse, catalog: DataFrame, feed: DataFrame, kind: str = "feed_load",
+               keep_rows: bool = False) -> tuple[DataFrame, DataFrame]:
     """Merge all catalogue and transaction files into ``target`` with one commit.
 
     Returns the clean rows of the catalogue and of the sales, each with its
     ``feed_date`` and the ``reason`` it was set aside for, null if it was merged.
-    New rows get midnight after the last transaction file as their creation time.
+    ``keep_rows`` writes the sales rows once for callers that read them again; else
+    they go straight into the merge.  New rows get midnight after the last
+    transaction file as their creation time.
     """
     days = ops.file_dates(feed)
     run_time = dt.datetime.combine((days[-1] if days else dt.date(1970, 1, 1)) + dt.timedelta(days=1), dt.time())
     products = written(backfill.product_replay_rows(catalog), "product_rows")
-    sales = written(backfill.fact_replay_rows(catalog, feed), "sale_rows")
+    sales = backfill.fact_replay_rows(catalog, feed, products=products)
+    if keep_rows or target.parts("fact_sales") is not None:  # a table kept by month is merged in two passes over the batch
+        sales = written(sales, "sale_rows")
     current, version = target.read_all(), new_version()
     latest = backfill.latest_versions(products.where("reason is null"), "product_id", PRODUCT_COLUMNS[1:])
     customers = ops.customer_dimension(ops.clean_transactions(feed))
@@ -108,6 +113,6 @@ def load_delivered_files(spark: SparkSession, delivery_root: str, seed_dir: str
     target = Warehouse(spark, root, seed_dir)
     catalog, feed = (written(rows, "delivery") for rows in read_delivery(spark, delivery_root))
     before = target.read_all()
-    products, sales = load_feeds(target, catalog, feed, "delivered_files")
+    products, sales = load_feeds(target, catalog, feed, "delivered_files", keep_rows=True)
     unloaded_rows(catalog, feed, products, sales).write.parquet(f"{root}/not_loaded/{new_version()}")
     return file_account(catalog, feed, products, sales, before["dim_products"], before["fact_sales"])

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans import dashboard, feeds
+from ledgerlake.plans import dashboard, feed_load, feeds
 from ledgerlake.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, REPORT_RANGES
 from ledgerlake.sources.warehouse import Warehouse, new_version
 from tests import golden
@@ -32,6 +32,14 @@ def shop(spark, tmp_path_factory):
     return folder
 
 
+def test_sales_go_straight_into_a_first_load(spark, shop, scratch_dir, monkeypatch):
+    """Only a caller that reads the sales rows again has them written besides the fact table."""
+    kept, write = [], feed_load.written
+    monkeypatch.setattr(feed_load, "written", lambda rows, purpose: kept.append(purpose) or write(rows, purpose))
+    dashboard.loaded_warehouse_dashboard(spark, shop, scratch_dir)
+    assert kept == ["product_rows"]
+
+
 def test_loaded_sales_reach_the_dashboard(spark, shop):
     rows = {(r.request_id, r.section, r.label): (r.value, r.position) for r in dashboard.loaded_warehouse_dashboard(spark, shop).collect()}
     may = {k[1:]: v for k, v in rows.items() if k[0] == 3}
