@@ -123,13 +123,19 @@ def latest_by_key(stored: DataFrame, accepted: DataFrame | None, key: str, colum
 FACT_VALUE_COLUMNS = TRANSACTION_COLUMNS[1:]
 
 
-def with_fact_reasons(batch: DataFrame) -> DataFrame:
+def with_fact_reasons(batch: DataFrame, sender: str | None = None) -> DataFrame:
     """The distinct rows of a fact batch with ``feed_date`` and the ``reason`` each is set aside for (null when accepted).
 
     Rows are dealt out by ``transaction_id`` once, which also serves the repeat test,
     the count of versions and later steps by that key, such as :func:`latest_versions`.
+    With ``sender``, a column telling who sent a record, each row gets ``senders``,
+    all who sent it that day.
     """
-    batch = batch.repartition("transaction_id").distinct()
+    batch = batch.repartition("transaction_id")
+    if sender is None:
+        batch = batch.distinct()
+    else:
+        batch = batch.groupBy(*[c for c in batch.columns if c != sender]).agg(F.collect_set(sender).alias("senders"))
     q = F.col("quantity")
     long_id = F.lit(False)
     for c in ("transaction_id", "customer_id", "product_id"):
@@ -141,17 +147,19 @@ def with_fact_reasons(batch: DataFrame) -> DataFrame:
     return batch.withColumn("reason", reason)
 
 
-def fact_replay_rows(catalog: DataFrame, feed: DataFrame, days: list[dt.date] | None = None, products: DataFrame | None = None) -> DataFrame:
+def fact_replay_rows(catalog: DataFrame, feed: DataFrame, days: list[dt.date] | None = None, products: DataFrame | None = None,
+                     sender: str | None = None) -> DataFrame:
     """The fact batch of each of ``days`` (default: all) with the reason a row is set aside (null when accepted).
 
     Repeats of a record go after the join to the catalogue, together with those that the join makes.
-    ``products`` are the clean rows of the catalogue files, if they are at hand.
+    ``products`` are the clean rows of the catalogue files, if they are at hand; ``sender`` is as in :func:`with_fact_reasons`.
     """
+    more = [sender] if sender else []
     day_feed = ops.feed_days(feed, days)
-    tx = ops.typed_transactions(day_feed)
+    tx = ops.typed_transactions(day_feed, carry=["feed_date", *more])
     products = ops.clean_products(catalog, by_file=True) if products is None else products
-    sales = join_ops.enrich_sales(tx, products, ops.file_dates(catalog), raw_feed=day_feed)
-    return with_fact_reasons(sales.select(*TRANSACTION_COLUMNS, "feed_date"))
+    sales = join_ops.enrich_sales(tx, products, ops.file_dates(catalog), raw_feed=day_feed, carry=more)
+    return with_fact_reasons(sales.select(*TRANSACTION_COLUMNS, "feed_date", *more), sender)
 
 
 def feed_backfill(spark: SparkSession, tables_dir: str, work_root: str | None = None,

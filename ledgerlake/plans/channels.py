@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.config import fresh_folder
-from ledgerlake.operators import cleaning as ops
 from ledgerlake.operators import metrics
 from ledgerlake.plans.common import feeds
 from ledgerlake.plans.feed_load import load_feeds
@@ -21,24 +18,17 @@ from ledgerlake.sources.warehouse import Warehouse, new_version
 FEED, STORED = "feed", "stored"
 
 
-def with_channels(sales: DataFrame, records: DataFrame) -> DataFrame:
-    """The batch rows of a load, once for each channel that sent this version on that day."""
-    sent = ops.clean_transactions(records, by_day=True, extra_keys=["channel"]).alias("sent")
-    same = reduce(lambda a, b: a & b, (F.col(f"sent.{c}").eqNullSafe(F.col(f"sales.{c}")) for c in [*TRANSACTION_COLUMNS, "feed_date"]))
-    return sent.join(sales.alias("sales"), same).select("sent.*", "sales.reason")
-
-
 def channel_sales(facts: DataFrame, merged: DataFrame) -> DataFrame:
     """``channel, month, sales, customers, units, revenue`` of the facts.
 
-    A fact belongs to the channel of its last ``merged`` version, to the first name if
-    several sent it that day.  Sums leave out nulls and infinite prices.
+    ``merged`` has one version of a sale for each day.  A fact belongs to the channel of
+    its last one, to the first name if several sent it that day.  Sums leave out nulls and infinite prices.
     """
-    by_day = merged.groupBy("transaction_id", "feed_date").agg(F.min("channel").alias("channel"))
-    owners = by_day.groupBy("transaction_id").agg(F.max_by("channel", "feed_date").alias("channel"))
+    owners = merged.groupBy("transaction_id").agg(F.max_by(F.array_min("senders"), "feed_date").alias("channel"))
+    facts = facts.select("transaction_id", "customer_id", "quantity", "price", F.trunc("timestamp", "month").alias("month"))
     owned = facts.join(owners, "transaction_id", "left").withColumn("channel", F.coalesce("channel", F.lit(STORED)))
     # One row for each customer first, which counts them without another pass.
-    each = (owned.groupBy("channel", F.trunc("timestamp", "month").alias("month"), "customer_id")
+    each = (owned.groupBy("channel", "month", "customer_id")
             .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), *metrics.exact_sum_parts(metrics.finite())))
     total = each.groupBy("channel", "month").agg(F.sum("sales").alias("sales"), F.count("customer_id").alias("customers"),
                                                  F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"), *metrics.merge_sum_parts())
@@ -56,11 +46,12 @@ def load_channels(target: Warehouse, catalog: DataFrame, feed: DataFrame, upload
     columns = [*TRANSACTION_COLUMNS, "feed_date", "channel"]
     records = (feed.withColumn("channel", F.lit(FEED)).select(*columns)
                .unionByName(payloads.json_array_scan(parsed, parsed=True).select(*columns)))
-    _, sales = load_feeds(target, catalog, records, "channel_load", keep_rows=True)
-    sent, version = written(with_channels(sales, records), "sent"), new_version()
+    _, sales = load_feeds(target, catalog, records, "channel_load", keep_rows=True, sender="channel")
+    version = new_version()
     payloads.payload_quarantine(parsed, parsed=True, keep_payload=True).write.parquet(f"{target.root}/quarantine/{version}")
-    sent.where("reason is not null").write.parquet(f"{target.root}/set_aside/{version}")
-    return channel_sales(target.read("fact_sales"), sent.where("reason is null"))
+    aside = sales.where("reason is not null").withColumn("channel", F.explode_outer("senders"))
+    aside.select(*TRANSACTION_COLUMNS, "channel", "feed_date", "reason").write.parquet(f"{target.root}/set_aside/{version}")
+    return channel_sales(target.read("fact_sales"), sales.where("reason is null"))
 
 
 def channel_sales_load(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:

@@ -31,19 +31,20 @@ ACCOUNT = ["records", "rejected", "clean_rows", "unmatched", "set_aside", "inser
 
 
 def load_feeds(target: Warehouse, catalog: DataFrame, feed: DataFrame, kind: str = "feed_load",
-               keep_rows: bool = False) -> tuple[DataFrame, DataFrame]:
+               keep_rows: bool = False, sender: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge all catalogue and transaction files into ``target`` with one commit.
 
     Returns the clean rows of the catalogue and of the sales, each with its
     ``feed_date`` and the ``reason`` it was set aside for, null if it was merged.
     ``keep_rows`` writes the sales rows once for callers that read them again; else
-    they go straight into the merge.  New rows get midnight after the last
+    they go straight into the merge.  ``sender`` names the column of ``feed`` that
+    tells who sent a record; the sales rows then have ``senders``.  New rows get midnight after the last
     transaction file as their creation time.
     """
     days = ops.file_dates(feed)
     run_time = dt.datetime.combine((days[-1] if days else dt.date(1970, 1, 1)) + dt.timedelta(days=1), dt.time())
     products = written(backfill.product_replay_rows(catalog), "product_rows")
-    sales = backfill.fact_replay_rows(catalog, feed, products=products)
+    sales = backfill.fact_replay_rows(catalog, feed, products=products, sender=sender)
     if keep_rows or target.parts("fact_sales") is not None:  # a table kept by month is merged in two passes over the batch
         sales = written(sales, "sale_rows")
     current, version = target.read_all(), new_version()

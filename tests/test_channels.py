@@ -20,7 +20,9 @@ def upload(number, day, channel, *sales):
     return number, day, channel, json.dumps([dict(zip(TRANSACTION_COLUMNS, s)) for s in sales])
 
 
-def test_channels_by_hand(spark, scratch_dir):
+def test_channels_by_hand(spark, scratch_dir, monkeypatch):
+    kept, write = [], channels.written
+    monkeypatch.setattr(channels, "written", lambda rows, purpose: kept.append(purpose) or write(rows, purpose))
     # Made-up sales.
     one, two = D(2024, 2, 1), D(2024, 2, 2)
     catalog = spark.createDataFrame([("rake", "Rake", "Tools", "5", D(2024, 1, 1))], "product_id string, product_name string, category string, price string, feed_date date")
@@ -33,6 +35,7 @@ def test_channels_by_hand(spark, scratch_dir):
     aside = spark.read.parquet(f"{scratch_dir}/set_aside/*").select("transaction_id", "channel", "feed_date", "reason")
     assert sorted(map(tuple, aside.collect())) == [("conflict", "app", one, "key_conflict"), ("conflict", "feed", one, "key_conflict")]
     assert [r.payload_id for r in spark.read.parquet(f"{scratch_dir}/quarantine/*").collect()] == [3]
+    assert kept == ["uploads"]  # who sent a sale comes with the load, not from cleaning all records again
 
     later = channels.load_channels(target, catalog, spark.createDataFrame([(*sale("both", "cat", 1), D(2024, 3, 1))], FEED), spark.createDataFrame([], UPLOADS))
     assert sorted(map(tuple, later.collect())) == [("feed", one, 1, 1, 1, 0.1), ("stored", D(2024, 1, 1), 1, 1, 7, 0.7), ("stored", one, 1, 1, 2, 0.0)]
