@@ -49,7 +49,7 @@ def recover_dropped_sales(spark: SparkSession, tables_dir: str, warehouse_root:
     if warehouse_root is None:
         load_feeds(target, catalog, feed)
     facts = target.read("fact_sales")
-    known = ops.clean_transactions(feed, by_day=True).join(target.read("dim_products").select("product_id"), "product_id", "left_semi")
+    known = ops.typed_transactions(feed).join(target.read("dim_products").select("product_id"), "product_id", "left_semi")
     rows = backfill.with_fact_reasons(known.select(*TRANSACTION_COLUMNS, "feed_date"))
     latest = backfill.latest_versions(rows.where("reason is null").withColumn("day", F.col("feed_date")), "transaction_id", [*TRANSACTION_COLUMNS[1:], "day"])
     listed = ops.clean_products(catalog, by_file=True).select(F.col("feed_date").alias("file"), "product_id").distinct()
