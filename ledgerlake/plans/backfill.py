@@ -39,6 +39,9 @@ from ledgerlake.sources import fs
 from ledgerlake.sources.tables import read_table
 
 
+#: Reason of a sale whose product is not in the catalogue in force.
+UNMATCHED = "unmatched"
+
 #: Files replayed by one job; a stop costs one such group at most.
 FILES_AT_ONCE = 120
 
@@ -97,8 +100,10 @@ class Replay:
         return out
 
 
-def _versions(batch: DataFrame, key: str) -> Column:
-    return F.count(F.lit(1)).over(Window.partitionBy("feed_date", key))
+def _versions(batch: DataFrame, key: str, counted: Column | None = None) -> Column:
+    """Rows of the key in its file, of those that are ``counted`` (default: all)."""
+    one = F.lit(1) if counted is None else F.when(counted, 1)
+    return F.count(one).over(Window.partitionBy(key, "feed_date"))
 
 
 def latest_versions(accepted: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -129,7 +134,8 @@ def with_fact_reasons(batch: DataFrame, sender: str | None = None) -> DataFrame:
     Rows are dealt out by ``transaction_id`` once, which also serves the repeat test,
     the count of versions and later steps by that key, such as :func:`latest_versions`.
     With ``sender``, a column telling who sent a record, each row gets ``senders``,
-    all who sent it that day.
+    all who sent it that day.  Rows with a true ``unmatched``, if there is such a column,
+    get :data:`UNMATCHED` as their reason and are no versions of a key.
     """
     batch = batch.repartition("transaction_id")
     if sender is None:
@@ -140,25 +146,29 @@ def with_fact_reasons(batch: DataFrame, sender: str | None = None) -> DataFrame:
     long_id = F.lit(False)
     for c in ("transaction_id", "customer_id", "product_id"):
         long_id = long_id | F.coalesce(F.length(c) > 50, F.lit(False))
-    reason = (F.when(_versions(batch, "transaction_id") > 1, "key_conflict")
+    unmatched = F.col("unmatched") if "unmatched" in batch.columns else F.lit(False)
+    reason = (F.when(unmatched, UNMATCHED)
+              .when(_versions(batch, "transaction_id", ~unmatched) > 1, "key_conflict")
               .when(F.col("timestamp").isNull(), "null_timestamp")
               .when(long_id, "id_over_50")
               .when((q < quality.INT32_MIN) | (q > quality.INT32_MAX), "quantity_out_of_int32"))
-    return batch.withColumn("reason", reason)
+    return batch.withColumn("reason", reason).drop("unmatched")
 
 
 def fact_replay_rows(catalog: DataFrame, feed: DataFrame, days: list[dt.date] | None = None, products: DataFrame | None = None,
-                     sender: str | None = None) -> DataFrame:
+                     sender: str | None = None, unmatched: bool = False) -> DataFrame:
     """The fact batch of each of ``days`` (default: all) with the reason a row is set aside (null when accepted).
 
     Repeats of a record go after the join to the catalogue, together with those that the join makes.
     ``products`` are the clean rows of the catalogue files, if they are at hand; ``sender`` is as in :func:`with_fact_reasons`.
+    ``unmatched`` keeps sales of products that the catalogue in force lacks, with :data:`UNMATCHED` as their reason.
     """
     more = [sender] if sender else []
     day_feed = ops.feed_days(feed, days)
     tx = ops.typed_transactions(day_feed, carry=["feed_date", *more])
     products = ops.clean_products(catalog, by_file=True) if products is None else products
-    sales = join_ops.enrich_sales(tx, products, ops.file_dates(catalog), raw_feed=day_feed, carry=more)
+    sales = join_ops.enrich_sales(tx, products, ops.file_dates(catalog), raw_feed=day_feed, carry=more, how="left" if unmatched else "inner")
+    more += [F.col("product_name").isNull().alias("unmatched")] if unmatched else []
     return with_fact_reasons(sales.select(*TRANSACTION_COLUMNS, "feed_date", *more), sender)
 
 
@@ -202,7 +212,7 @@ PRODUCT_VALUE_COLUMNS = PRODUCT_COLUMNS[1:]
 
 def product_replay_rows(catalog: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """The clean rows of each of the given catalogue files (default: all) with the reason a row is set aside."""
-    batch = ops.clean_products(ops.feed_days(catalog, days), by_file=True)
+    batch = ops.clean_products(ops.feed_days(catalog, days), by_file=True, dealt=True)
     too_long = (F.length("product_id") > 50) | (F.length("product_name") > 255) | (F.length("category") > 255)
     reason = (F.when(_versions(batch, "product_id") > 1, "key_conflict")
               .when(too_long, "value_too_long"))

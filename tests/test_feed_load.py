@@ -69,6 +69,26 @@ def test_from_files_to_the_dashboard(spark, shop):
                      ("revenue_by_category", "Tools"): 80.0, ("revenue_by_category", "Seeds"): 7.5, ("daily_sales_quantity", "2024-05-02"): 11.0}
 
 
+def test_account_and_merge_move_no_sale_again(spark, shop, scratch_dir):
+    """The account only adds up counts, and stored sales that the files hold in rejected or set-aside rows stay."""
+    facts = [(k, "K1", "G1", 1, 9.0, dt.datetime(2023, 3, 1), T0, T0, None) for k in ("c", "e", "f", "h", "w", "z")]
+    spark.createDataFrame(facts, FACT_SALES).write.parquet(f"{scratch_dir}/wh_fact_sales.parquet")
+    for name in ("wh_products", "wh_customers"):
+        spark.read.parquet(f"{shop}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    account = load_delivered_files(spark, f"{shop}/files", scratch_dir, f"{scratch_dir}/warehouse")
+    counts = {r.feed_date: (r.unmatched, r.set_aside, r.inserted, r.updated) for r in account.where("file_kind = 'transactions'").collect()}
+    assert counts == {dt.date(2024, 5, 3): (1, 1, 2, 1), dt.date(2024, 6, 2): (1, 2, 1, 1)}
+    loaded = Warehouse(spark, f"{scratch_dir}/warehouse", scratch_dir).read("fact_sales")
+    assert {r.transaction_id: (r.quantity, r.price) for r in loaded.collect()} == {
+        "a": (2, 10.0), "b": (3, 2.5), "g": (1, 10.0), "w": (5, 10.0), **dict.fromkeys("cefhz", (1, 9.0))}
+    again = load_delivered_files(spark, f"{shop}/files", scratch_dir, f"{scratch_dir}/warehouse").where("file_kind = 'transactions'")
+    assert {r.feed_date: (r.unmatched, r.set_aside, r.inserted, r.updated) for r in again.collect()} == {
+        dt.date(2024, 5, 3): (1, 1, 0, 3), dt.date(2024, 6, 2): (1, 2, 0, 2)}
+    assert Warehouse(spark, f"{scratch_dir}/warehouse", scratch_dir).read("fact_sales").count() == 9
+    moved = [line for line in account._jdf.queryExecution().toString().splitlines() if "Exchange" in line]
+    assert moved and not [line for line in moved if "transaction_id" in line or "product_id" in line]
+
+
 def test_of_two_loads_at_once_one_commits(spark, scratch_dir, monkeypatch):
     """The second load commits between the first one's check and its own record."""
     from ledgerlake.sources import fs
